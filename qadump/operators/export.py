@@ -81,11 +81,14 @@ def _publish(spark: SparkSession, tmp: str, out_dir: str, name: str, suffix: str
 
 
 def write_text_export(df: DataFrame, out_dir: str, name: str, suffix: str,
-                      num_shards: int = 1, compression: str | None = None) -> list[str]:
+                      num_shards: int = 1, compression: str | None = None,
+                      reshard: bool = True) -> list[str]:
     """Write the single string column of ``df`` (plus optional ``line_no``) as text files.
 
     Returns the final file paths.  ``compression`` is any codec of Spark's text writer, such
-    as ``bzip2`` (compressed on the executors, one stream per file).
+    as ``bzip2`` (compressed on the executors, one stream per file).  With ``reshard=False``
+    the frame is written in its existing partitions (one file each), which must already
+    number ``num_shards`` when that is positive.
     """
     spark = df.sparkSession
     out_dir = out_dir.rstrip("/")
@@ -93,7 +96,7 @@ def write_text_export(df: DataFrame, out_dir: str, name: str, suffix: str,
     text_col = [c for c in df.columns if c != "line_no"]
     if len(text_col) != 1:
         raise ValueError(f"expected one text column besides line_no, got {df.columns}")
-    data = _shard(df, num_shards).select(F.col(text_col[0]).alias("value"))
+    data = (_shard(df, num_shards) if reshard else df).select(F.col(text_col[0]).alias("value"))
     writer = data.write.mode("errorifexists")
     if compression:
         writer = writer.option("compression", compression)
@@ -144,9 +147,8 @@ def export_json_array(json_rows: DataFrame, out_dir: str, name: str,
     text = [c for c in json_rows.columns if c != "line_no"][0]
     sharded = _shard(json_rows, num_shards).select(F.col(text).alias("value"))
     lines = sharded.mapInArrow(_bracket_partition, "value string")
-    out = write_text_export(lines, out_dir, name, ".json", num_shards=-1 if num_shards == 0 else num_shards)
-    # write_text_export with -1 keeps Spark's partitioning; shards with no record hold nothing,
-    # so give every empty file the empty array.
+    out = write_text_export(lines, out_dir, name, ".json", num_shards=num_shards or -1, reshard=False)
+    # A partition with no record writes nothing; give every empty shard the empty array.
     for path in out:
         fs_len = _file_length(spark, path)
         if fs_len == 0:

@@ -27,7 +27,8 @@ INVALID_VALUE = "invalid_value"
 UNKNOWN_FIELD = "unknown_field"
 REASONS = (MALFORMED, MISSING_REQUIRED, INVALID_VALUE, UNKNOWN_FIELD)
 
-_NULL_STR = F.lit(None).cast("string")
+def _null_str() -> Column:
+    return F.lit(None).cast("string")
 
 
 def _fault(reason: str, field: Column, message: Column, value: Column) -> Column:
@@ -45,7 +46,7 @@ def fault_array(schema: TableSchema) -> Column:
     declared = F.array(*[F.lit(n) for n in schema.names])
     missing = [
         F.when(~F.array_contains(names, F.lit(c)),
-               _fault(MISSING_REQUIRED, F.lit(c), F.lit(f"required attribute {c} is absent"), _NULL_STR))
+               _fault(MISSING_REQUIRED, F.lit(c), F.lit(f"required attribute {c} is absent"), _null_str()))
         for c in schema.required
     ]
     invalid = [
@@ -61,7 +62,7 @@ def fault_array(schema: TableSchema) -> Column:
     )
     per_value = F.array_compact(F.array(*(missing + invalid))) if (missing or invalid) else F.array()
     well_formed = F.concat(per_value, unknown)
-    malformed = F.array(_fault(MALFORMED, _NULL_STR, F.col("malformed_reason"), _NULL_STR))
+    malformed = F.array(_fault(MALFORMED, _null_str(), F.col("malformed_reason"), _null_str()))
     return F.when(F.col("well_formed"), well_formed).otherwise(malformed)
 
 

@@ -23,7 +23,8 @@ from qadump.operators.validate import INVALID_VALUE, MALFORMED, MISSING_REQUIRED
 from qadump.schemas import INTEGER, STRING, TableSchema
 
 _EMPTY_LINE = r"^[ \t\r]*$"
-_NULL_STR = F.lit(None).cast("string")
+def _null_str() -> Column:
+    return F.lit(None).cast("string")
 
 
 def _fault(reason: str, field: Column, message: str) -> Column:
@@ -88,7 +89,7 @@ def check_jsonl_lines(lines: DataFrame, schema: TableSchema) -> DataFrame:
                           lambda k: _fault(UNKNOWN_FIELD, k, "undeclared key"))
     good = F.concat(F.array_compact(F.array(*(missing + invalid))), unknown)
     faults = F.when(F.col("__ok"), good).otherwise(
-        F.array(_fault(MALFORMED, _NULL_STR, "line is not exactly one JSON object")))
+        F.array(_fault(MALFORMED, _null_str(), "line is not exactly one JSON object")))
     raw = F.struct(*[F.col("__m")[c.name]["text"].alias(c.name) for c in schema.columns])
     return materialize(typed_members, ["line_no"], {"raw": raw, "faults": faults})
 
