@@ -69,13 +69,13 @@ def connected_components(links: DataFrame, src: str = "PostId", dst: str = "Rela
     """
     spark = links.sparkSession
     ensure_checkpoint_dir(spark)
-    vertices = (
-        links.select(F.col(src).alias("v")).unionByName(links.select(F.col(dst).alias("v")))
-        .where(F.col("v").isNotNull()).distinct()
-    )
+    # One pass over the links gives both the vertex set and the initial edges.
+    ends = links.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
+        F.col("a").isNotNull() | F.col("b").isNotNull()).distinct().checkpoint()
+    vertices = ends.select(F.explode(F.array("a", "b")).alias("v")).where(F.col("v").isNotNull()).distinct()
     edges = (
-        links.where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col(src) != F.col(dst)))
-        .select(F.greatest(src, dst).alias("child"), F.least(src, dst).alias("parent")).distinct()
+        ends.where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
+        .select(F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent")).distinct()
     ).checkpoint()
     for _ in range(max_rounds):
         edges = _small_star(_large_star(edges)).checkpoint()

@@ -158,19 +158,21 @@ def tag_count_mismatch(spark: SparkSession, dump_dir: str) -> DataFrame:
 
 
 def measure_time_to_first_answer(posts: DataFrame) -> DataFrame:
-    """``Id, asked_at, first_answer_at, seconds`` for each question with a dated answer."""
-    asked = (
-        posts.where((F.col("PostTypeId") == QUESTION) & F.col("CreationDate").isNotNull())
-        .groupBy("Id").agg(F.min("CreationDate").alias("asked_at"))
-    )
-    answered = (
-        posts.where((F.col("PostTypeId") == ANSWER) & F.col("ParentId").isNotNull()
-                    & F.col("CreationDate").isNotNull())
-        .groupBy(F.col("ParentId").alias("Id")).agg(F.min("CreationDate").alias("first_answer_at"))
-    )
+    """``Id, asked_at, first_answer_at, seconds`` for each question with a dated answer.
+
+    One scan: each dated row is keyed by its question (its own Id for a question, its
+    ParentId for an answer) and one aggregation takes both minimums.
+    """
+    kind = F.col("PostTypeId")
+    key = F.when(kind == QUESTION, F.col("Id")).when(kind == ANSWER, F.col("ParentId"))
+    keyed = posts.where(F.col("CreationDate").isNotNull()).select(
+        key.alias("Id"), kind.alias("kind"), "CreationDate").where(F.col("Id").isNotNull())
+    per_question = keyed.groupBy("Id").agg(
+        F.min(F.when(F.col("kind") == QUESTION, F.col("CreationDate"))).alias("asked_at"),
+        F.min(F.when(F.col("kind") == ANSWER, F.col("CreationDate"))).alias("first_answer_at"),
+    ).where(F.col("asked_at").isNotNull() & F.col("first_answer_at").isNotNull())
     micros = F.expr("timestampdiff(MICROSECOND, asked_at, first_answer_at)")
-    return asked.join(answered, "Id").select(
-        "Id", "asked_at", "first_answer_at", (micros / F.lit(1e6)).alias("seconds"))
+    return per_question.select("Id", "asked_at", "first_answer_at", (micros / F.lit(1e6)).alias("seconds"))
 
 
 def time_to_first_answer(spark: SparkSession, dump_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qadump.operators.parse import parse_rows
@@ -74,15 +74,14 @@ def license_counts(spark: SparkSession, dump_dir: str) -> DataFrame:
 def find_duplicate_ids(df: DataFrame, table: str) -> DataFrame:
     """``table, Id, copies, versions`` for Ids on two or more rows of one typed table.
 
-    Only Ids are shuffled to find repeats; the (rare) rows of repeated Ids are then fetched
-    with a semi join and compared as whole rows, so wide tables with long texts are not
-    shuffled in full.
+    One pass: rows are first counted per distinct whole row (NULLs equal), which partial
+    aggregation does inside each task, then per Id.  The table is read and parsed once.
     """
-    repeated = df.groupBy("Id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-    rows = df.join(repeated.select("Id"), "Id", "left_semi")
-    versions = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).groupBy("Id").agg(
-        F.count(F.lit(1)).alias("versions"))
-    return repeated.join(versions, "Id").select(F.lit(table).alias("table"), "Id", "copies", "versions")
+    per_version = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    per_id = per_version.groupBy("Id").agg(
+        F.sum("n").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("versions"))
+    return per_id.where(F.col("copies") > 1).select(
+        F.lit(table).alias("table"), "Id", "copies", "versions")
 
 
 def duplicate_id_report(spark: SparkSession, dump_dir: str) -> DataFrame:
@@ -107,40 +106,55 @@ LOOKUP_REFERENCES = (
 )
 
 
-def _reference_counts(tables: dict[str, DataFrame], refs) -> DataFrame:
-    """``column, value, n``: each non-NULL reference value with its row count."""
-    return _union([
-        tables[t].where(F.col(c).isNotNull()).groupBy(F.col(c).alias("value"))
-        .agg(F.count(F.lit(1)).alias("n")).select(F.lit(f"{t}.{c}").alias("column"), "value", "n")
-        for t, c in refs
-    ])
+def _reference_values(name: str, df: DataFrame) -> DataFrame:
+    """``column, target, value``: every reference of one table, plus its own ids as targets.
 
-
-def _dangling(counts: DataFrame, target_ids: DataFrame) -> DataFrame:
-    targets = target_ids.select(F.col("Id").alias("value"), F.lit(True).alias("hit")).distinct()
-    joined = counts.join(targets, "value", "left")
-    miss = F.col("hit").isNull()
-    return joined.groupBy("column").agg(
-        F.sum("n").cast("bigint").alias("refs"),
-        F.coalesce(F.sum(F.when(miss, F.col("n"))), F.lit(0)).cast("bigint").alias("dangling"),
-        F.count(F.when(miss, F.lit(1))).alias("dangling_values"),
-    )
+    One projection emits all of a table's references and (for Posts and Users) the ids they
+    may point at, so each table is scanned once however many roles its columns play.
+    """
+    entries = []
+    for table, col in POST_REFERENCES:
+        if table == name:
+            entries.append((f"{table}.{col}", "Posts", col))
+    for table, col in USER_REFERENCES:
+        if table == name:
+            entries.append((f"{table}.{col}", "Users", col))
+    for table, col, lookup in LOOKUP_REFERENCES:
+        if table == name:
+            entries.append((f"{table}.{col}", lookup, col))
+    if name in ("Posts", "Users"):
+        entries.append(("", name, "Id"))
+    arr = F.array(*[F.struct(F.lit(c).alias("column"), F.lit(t).alias("target"),
+                             F.col(col).alias("value")) for c, t, col in entries])
+    return df.select(F.inline(arr)).where(F.col("value").isNotNull())
 
 
 def find_dangling_references(tables: dict[str, DataFrame], lookups: dict[str, DataFrame]) -> DataFrame:
     """``column, refs, dangling, dangling_values`` for each of the 18 reference columns.
 
-    References are first reduced to (column, value, count), so a hot post becomes one row
-    per task; the distinct values then meet the target ids in one join per target.
+    Every table is scanned once: one projection emits its references and, for Posts and
+    Users, the ids they may point at (lookup ids join as fixed rows).  The union is reduced
+    to one row per (column, target, value) by partial aggregation, so a hot post becomes one
+    row per task.  Whether a value has a target is then a window over (target, value), whose
+    partitions hold at most one row per referring column; no join or second scan is needed.
     """
-    parts = [
-        _dangling(_reference_counts(tables, POST_REFERENCES), tables["Posts"].select("Id")),
-        _dangling(_reference_counts(tables, USER_REFERENCES), tables["Users"].select("Id")),
-    ]
-    for t, c, lookup in LOOKUP_REFERENCES:
-        parts.append(_dangling(_reference_counts(tables, [(t, c)]),
-                               F.broadcast(lookups[lookup].select("Id"))))
-    return _union(parts)
+    values = None
+    for name, df in tables.items():
+        part = _reference_values(name, df)
+        values = part if values is None else values.unionByName(part)
+    for lookup, df in lookups.items():
+        values = values.unionByName(df.select(
+            F.lit("").alias("column"), F.lit(lookup).alias("target"), F.col("Id").alias("value")))
+    counted = values.groupBy("column", "target", "value").agg(F.count(F.lit(1)).alias("n"))
+    same_value = Window.partitionBy("target", "value")
+    flagged = counted.withColumn("hit", F.max((F.col("column") == "").cast("int")).over(same_value))
+    refs = flagged.where(F.col("column") != "")
+    miss = F.col("hit") == 0
+    return refs.groupBy("column").agg(
+        F.sum("n").cast("bigint").alias("refs"),
+        F.coalesce(F.sum(F.when(miss, F.col("n"))), F.lit(0)).cast("bigint").alias("dangling"),
+        F.count(F.when(miss, F.lit(1))).alias("dangling_values"),
+    )
 
 
 def dangling_reference_report(spark: SparkSession, dump_dir: str) -> DataFrame:
@@ -168,13 +182,23 @@ def lookup_coverage_report(spark: SparkSession, dump_dir: str) -> DataFrame:
     return lookup_coverage(tables, lookups)
 
 
-def approx_distinct_columns(df: DataFrame, table: str, rsd: float = 0.01) -> DataFrame:
-    """``table, column, approx_distinct`` for every column, by HyperLogLog++ sketches.
+def approx_distinct_columns(df: DataFrame, table: str, lg_k: int = 14) -> DataFrame:
+    """``table, column, approx_distinct`` for every column, by HLL sketches.
 
-    Each task keeps one fixed-size sketch per column (about 16 KB at 1% error), and the
-    sketches merge on the reduce side, so memory does not grow with the data.
+    Each task keeps one compact DataSketches HLL sketch per column (``2**lg_k`` buckets,
+    about 0.8% standard error at ``lg_k=14``); sketches merge on the reduce side, so memory
+    does not grow with the data.  Columns of other types are hashed through their exact
+    string form, so distinct values stay distinct.  Strings get a one-character prefix, as
+    the sketch would otherwise skip the empty string, which is a value here.
     """
-    wide = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in df.columns])
+    def sketch_input(field):
+        name = field.name
+        if field.dataType.typeName() in ("long", "integer"):
+            return F.col(name)
+        return F.concat(F.lit("s"), F.col(name).cast("string"))
+
+    wide = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(f), lg_k)).alias(f.name)
+                    for f in df.schema.fields])
     return _stack(wide, [(c, [c]) for c in df.columns], ["column", "approx_distinct"]).select(
         F.lit(table).alias("table"), "column", F.col("approx_distinct").cast("double"))
 

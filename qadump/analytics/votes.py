@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qadump.schemas import lookup_table
+from qadump.session import ensure_checkpoint_dir
 from qadump.tables import typed_table
 
 
@@ -93,13 +94,15 @@ def heavy_hitter_posts(votes: DataFrame, share: float = 0.01) -> DataFrame:
     """``PostId, votes`` for every post holding at least ``share`` of all vote rows.
 
     The per-post counts come from one partially aggregated shuffle (exact, so well within any
-    error bound).  The total is a scalar subquery over the same aggregate, and the threshold
-    filter keeps at most ``1/share`` posts.
+    error bound) and are checkpointed, one row per post, so the total and the threshold
+    filter both read them without parsing the votes again.  The filter keeps at most
+    ``1/share`` posts.
     """
-    per_post = votes.groupBy("PostId").agg(F.count(F.lit(1)).alias("n"))
-    total = per_post.agg(F.sum("n")).scalar()
+    ensure_checkpoint_dir(votes.sparkSession)
+    per_post = votes.groupBy("PostId").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    total = per_post.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     return (
-        per_post.where(F.col("n") >= total * F.lit(share))
+        per_post.where(F.col("n") >= F.lit(total * share))
         .select("PostId", F.col("n").cast("double").alias("votes"))
     )
 
