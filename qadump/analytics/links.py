@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qadump.analytics.oracle_sql import TYPED_POST_LINKS
 from qadump.analytics.users import rank_top
 from qadump.session import ensure_checkpoint_dir
 from qadump.tables import typed_table
@@ -92,3 +93,14 @@ def connected_components(links: DataFrame, src: str = "PostId", dst: str = "Rela
 def post_link_components(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Clusters of posts joined by links, labelled by their smallest post id."""
     return connected_components(typed_table(spark, dump_dir, "PostLinks"))
+
+
+# Reference statement of the most-linked report, over the captured PostLinks line table.
+MOST_LINKED_SQL = f"""
+WITH l AS ({TYPED_POST_LINKS}),
+     c AS (SELECT RelatedPostId AS PostId, count(*) AS inbound,
+                  count(*) FILTER (WHERE LinkTypeId = 3) AS duplicates
+           FROM l WHERE RelatedPostId IS NOT NULL GROUP BY RelatedPostId)
+SELECT CAST(row_number() OVER (ORDER BY inbound DESC, PostId) AS INTEGER) AS rank, PostId, inbound, duplicates
+FROM c ORDER BY inbound DESC, PostId LIMIT 100
+"""

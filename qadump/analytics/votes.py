@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qadump.analytics.oracle_sql import TYPED_VOTES, VOTE_TYPE_VALUES
 from qadump.schemas import lookup_table
 from qadump.session import ensure_checkpoint_dir
 from qadump.tables import typed_table
@@ -120,3 +121,39 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 def deduplicate_votes(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Votes rows with exact repeats removed, keeping rows that share an Id but differ."""
     return distinct_rows(typed_table(spark, dump_dir, "Votes"))
+
+
+# Reference statements of the vote reports, over the captured Votes line table.
+VOTES_BY_TYPE_SQL = f"""
+WITH v AS ({TYPED_VOTES}),
+     t(Id, Type) AS (VALUES {VOTE_TYPE_VALUES})
+SELECT v.VoteTypeId, t.Type, count(*) AS votes FROM v LEFT JOIN t ON v.VoteTypeId = t.Id
+GROUP BY v.VoteTypeId, t.Type
+"""
+
+VOTES_PER_POST_SQL = f"""
+WITH v AS ({TYPED_VOTES})
+SELECT PostId, count(*) FILTER (WHERE VoteTypeId = 2) AS up_votes,
+       count(*) FILTER (WHERE VoteTypeId = 3) AS down_votes, count(*) AS votes
+FROM v WHERE PostId IS NOT NULL GROUP BY PostId
+"""
+
+BOUNTY_TOTALS_SQL = f"""
+WITH v AS ({TYPED_VOTES})
+SELECT PostId,
+       CAST(coalesce(sum(BountyAmount) FILTER (WHERE VoteTypeId = 8), 0) AS BIGINT) AS offered,
+       CAST(coalesce(sum(BountyAmount) FILTER (WHERE VoteTypeId = 9), 0) AS BIGINT) AS awarded,
+       count(*) FILTER (WHERE VoteTypeId = 8) AS bounties
+FROM v WHERE VoteTypeId IN (8, 9) AND BountyAmount IS NOT NULL GROUP BY PostId
+"""
+
+MONTHLY_VOTES_SQL = f"""
+WITH v AS ({TYPED_VOTES})
+SELECT CAST(date_trunc('month', CreationDate) AS DATE) AS month, VoteTypeId, count(*) AS votes
+FROM v GROUP BY 1, 2
+"""
+
+DISTINCT_VOTES_SQL = f"""
+WITH v AS ({TYPED_VOTES})
+SELECT DISTINCT Id, PostId, VoteTypeId, UserId, CreationDate, BountyAmount FROM v
+"""

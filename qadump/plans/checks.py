@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qadump.analytics.oracle_sql import ROW_LINE, TYPED_VOTES
 from qadump.operators.parse import attribute_rows, declared_strings, filter_row_lines, parse_rows
 from qadump.operators.validate import (
     INVALID_VALUE, MISSING_REQUIRED, UNKNOWN_FIELD, apply_schema, check_lines, fault_rows,
@@ -89,3 +90,12 @@ def jsonl_error_report(spark: SparkSession, dump_dir: str) -> DataFrame:
     """``line_no, reason, field`` of every fault in the Comments JSON Lines export."""
     checked = check_jsonl_lines(Dump(spark, dump_dir).jsonl_lines(), COMMENTS)
     return jsonl_fault_rows(checked).select("line_no", "reason", "field")
+
+
+# Reference statements over the captured line tables.
+ROW_LINES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t.name}' AS \"table\", line_no, line FROM {t.line_table} "
+    f"WHERE regexp_matches(line, '{ROW_LINE}')" for t in DUMP_TABLES)
+
+DECLARED_VOTE_ATTRIBUTES_SQL = TYPED_VOTES.replace("TRY_CAST(", "(").replace(" AS BIGINT)", ")").replace(
+    " AS TIMESTAMP)", ")")

@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qadump.analytics.oracle_sql import TYPED_POST_LINKS, TYPED_VOTES
 from qadump.operators import files
 from qadump.operators.export import (
     count_exported_records, export_json_array, export_jsonl, json_records,
@@ -30,6 +31,11 @@ from qadump.sources.jsonl import check_jsonl_lines, jsonl_typed_rows
 
 log = logging.getLogger(__name__)
 
+# Reference statements of the typed loads of the two files without faults or encodings.
+LOADED_VOTES_SQL = f"SELECT Id, PostId, VoteTypeId, UserId, CreationDate, BountyAmount FROM ({TYPED_VOTES})"
+LOADED_POST_LINKS_SQL = (
+    f"SELECT Id, CreationDate, PostId, RelatedPostId, LinkTypeId FROM ({TYPED_POST_LINKS})")
+
 
 def new_dataset(spark: SparkSession, purpose: str) -> tuple[str, str]:
     """A fresh ``(output_dir, database)`` pair for one run."""
