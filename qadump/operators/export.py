@@ -57,12 +57,14 @@ def _publish(spark: SparkSession, tmp: str, out_dir: str, name: str, suffix: str
              num_shards: int) -> list[str]:
     parts = files.part_files(spark, tmp)
     if num_shards == 1:
-        targets = {0: f"{out_dir}/{name}{suffix}"}
+        target = f"{out_dir}/{name}{suffix}"
         if not parts:
-            files.create_empty(spark, targets[0])
+            files.create_empty(spark, target)
+        elif len(parts) == 1:
+            files.replace(spark, parts[min(parts)], target)
         else:
-            files.replace(spark, parts[min(parts)], targets[0])
-        return [targets[0]]
+            files.concat(spark, [parts[k] for k in sorted(parts)], target)
+        return [target]
     total = num_shards if num_shards > 1 else max(len(parts), 1)
     order = sorted(parts) if num_shards <= 0 else list(range(total))
     written = []
@@ -96,11 +98,17 @@ def write_text_export(df: DataFrame, out_dir: str, name: str, suffix: str,
     text_col = [c for c in df.columns if c != "line_no"]
     if len(text_col) != 1:
         raise ValueError(f"expected one text column besides line_no, got {df.columns}")
-    data = (_shard(df, num_shards) if reshard else df).select(F.col(text_col[0]).alias("value"))
+    files.mkdirs(spark, out_dir)
+    # One file from many writers: where the store joins files without copying, write in
+    # parallel and concatenate (text lines and bzip2 streams both stay valid when joined).
+    parallel_single = num_shards == 1 and reshard and files.can_concat(spark, out_dir)
+    if parallel_single:
+        data = df.select(F.col(text_col[0]).alias("value"))
+    else:
+        data = (_shard(df, num_shards) if reshard else df).select(F.col(text_col[0]).alias("value"))
     writer = data.write.mode("errorifexists")
     if compression:
         writer = writer.option("compression", compression)
-    files.mkdirs(spark, out_dir)
     try:
         writer.text(tmp)
         return _publish(spark, tmp, out_dir, name, suffix, num_shards)

@@ -92,3 +92,27 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
     fs, jpath = _fs(spark, folder)
     if fs.exists(jpath):
         fs.delete(jpath, True)
+
+
+def can_concat(spark: SparkSession, folder: str) -> bool:
+    """True when the file system of ``folder`` can join files without copying (e.g. HDFS)."""
+    fs, jpath = _fs(spark, folder)
+    try:
+        return bool(fs.hasPathCapability(jpath, "fs.capability.paths.concat"))
+    except Exception:  # file systems that predate path capabilities
+        return False
+
+
+def concat(spark: SparkSession, parts: list[str], target: str) -> None:
+    """Join ``parts`` in order into ``target`` by moving their blocks (no data copy).
+
+    The first part becomes the target; the others are appended to it and disappear.
+    """
+    fs, first = _fs(spark, parts[0])
+    jvm = spark.sparkContext._jvm
+    if len(parts) > 1:
+        rest = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(parts) - 1)
+        for i, p in enumerate(parts[1:]):
+            rest[i] = jvm.org.apache.hadoop.fs.Path(p)
+        fs.concat(first, rest)
+    replace(spark, parts[0], target)

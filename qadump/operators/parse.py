@@ -48,6 +48,12 @@ def parse_rows(lines: DataFrame) -> DataFrame:
     Lines that are not row lines are dropped first.  The output has the input columns plus
     ``well_formed`` (boolean), ``malformed_reason`` (NULL when well formed), ``names`` and
     ``values`` (both NULL when malformed).
+
+    Most rows need no decoding: when the start tag has no reference, '<', single quote or
+    control character, the values are the double-quoted texts.  Only other rows decode value
+    by value with the XML parser.  The steps are plain projections (Catalyst keeps a costly
+    expression that is used twice in its own projection), and one generator node at the end
+    keeps later filters from being pushed into them.
     """
     rows = filter_row_lines(lines)
     line = F.col("line")
@@ -55,33 +61,33 @@ def parse_rows(lines: DataFrame) -> DataFrame:
     shaped = rows.select(*keep, "line", F.is_valid_utf8(line).alias("_utf8"),
                          X.start_tag(line).alias("_tag"))
     tag = F.col("_tag")
-    decoded = materialize(shaped, keep + ["line", "_utf8", "_tag"], {
-        "_names": X.attribute_names(tag),
-        "_decoded": F.transform(X.raw_attribute_values(tag), X.decode_value),
-    })
+    plain = X.is_plain_tag(tag)
+    split = shaped.select(
+        *keep, "line", "_utf8", "_tag",
+        X.attribute_names(tag).alias("_names"),
+        F.when((tag != "") & plain, X.plain_attribute_values(tag)).alias("_fast"),
+        F.when((tag != "") & ~plain, F.transform(X.raw_attribute_values(tag), X.decode_value)).alias("_slow"),
+    )
     names = F.col("_names")
-    bad_value = F.exists(F.col("_decoded"), lambda d: d["_corrupt_record"].isNotNull())
+    bad_value = F.coalesce(F.exists(F.col("_slow"), lambda d: d["_corrupt_record"].isNotNull()), F.lit(False))
     reason = (
         F.when(~F.col("_utf8"), F.lit("line is not valid UTF-8"))
         .when(tag == "", F.lit("not exactly one <row> element"))
-        .when(~X.element_name_is_valid(tag), F.lit("invalid element name"))
-        .when(~X.names_are_valid(names), F.lit("invalid attribute name"))
+        .when(~X.names_are_valid(tag, names), F.lit("invalid element or attribute name"))
         .when(F.size(F.array_distinct(names)) < F.size(names), F.lit("repeated attribute"))
         .when(bad_value, F.lit("undefined entity, forbidden character or '<' in a value"))
         .when(~X.is_self_closing(line) & ~X.content_is_valid(line),
               F.lit("element content is not well-formed XML"))
     )
-    checked = materialize(decoded, keep + ["line", "_names", "_decoded"],
-                          {"malformed_reason": reason})
-    ok = F.col("malformed_reason").isNull()
-    return checked.select(
-        *keep,
-        "line",
-        ok.alias("well_formed"),
-        "malformed_reason",
-        F.when(ok, F.col("_names")).alias("names"),
-        F.when(ok, F.transform(F.col("_decoded"), lambda d: d["_v"])).alias("values"),
-    )
+    values = F.coalesce(F.col("_fast"), F.transform(F.col("_slow"), lambda d: d["_v"]))
+    judged = split.select(*keep, "line", "_names", reason.alias("_reason"), values.alias("_values"))
+    ok = F.col("_reason").isNull()
+    return materialize(judged, keep + ["line"], {
+        "well_formed": ok,
+        "malformed_reason": F.col("_reason"),
+        "names": F.when(ok, F.col("_names")),
+        "values": F.when(ok, F.col("_values")),
+    })
 
 
 def attribute_value(name: str):

@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from qadump.functions.convert import convert, is_invalid
-from qadump.operators.parse import declared_strings, materialize, parse_rows
+from qadump.functions.convert import convert
+from qadump.operators.parse import attribute_value, declared_strings, materialize, parse_rows
 from qadump.schemas import STRING, TableSchema
 
 MALFORMED = "malformed"
@@ -41,7 +41,7 @@ def _fault(reason: str, field: Column, message: Column, value: Column) -> Column
 
 
 def fault_array(schema: TableSchema) -> Column:
-    """The ``faults`` expression over a parsed frame that already has ``raw`` (declared strings)."""
+    """The ``faults`` expression over a parsed frame with ``raw`` and ``typed`` structs."""
     names = F.col("names")
     declared = F.array(*[F.lit(n) for n in schema.names])
     missing = [
@@ -50,30 +50,47 @@ def fault_array(schema: TableSchema) -> Column:
         for c in schema.required
     ]
     invalid = [
-        F.when(is_invalid(F.col("raw")[c.name], c.type),
+        F.when(F.col("raw")[c.name].isNotNull() & F.col("typed")[c.name].isNull(),
                _fault(INVALID_VALUE, F.lit(c.name),
                       F.lit(f"value of {c.name} is not a valid {c.type}"), F.col("raw")[c.name]))
         for c in schema.columns if c.type != STRING
     ]
-    unknown = F.transform(
-        F.filter(F.arrays_zip(names.alias("n"), F.col("values").alias("v")),
-                 lambda a: ~F.array_contains(declared, a["n"])),
-        lambda a: _fault(UNKNOWN_FIELD, a["n"], F.concat(F.lit("undeclared attribute "), a["n"]), a["v"]),
-    )
+    # Names of a well-formed line are distinct, so the set difference keeps every one of them.
+    undeclared = F.array_except(names, declared)
+    unknown = F.when(F.size(undeclared) > 0, F.transform(
+        undeclared,
+        lambda n: _fault(UNKNOWN_FIELD, n, F.concat(F.lit("undeclared attribute "), n),
+                         F.get(F.col("values"), F.array_position(names, n) - 1)),
+    )).otherwise(F.array().cast("array<struct<reason:string,field:string,message:string,value:string>>"))
     per_value = F.array_compact(F.array(*(missing + invalid))) if (missing or invalid) else F.array()
     well_formed = F.concat(per_value, unknown)
     malformed = F.array(_fault(MALFORMED, _null_str(), F.col("malformed_reason"), _null_str()))
     return F.when(F.col("well_formed"), well_formed).otherwise(malformed)
 
 
+def raw_struct(schema: TableSchema) -> Column:
+    """Each declared attribute's decoded text (NULL if absent), matched by exact name."""
+    return F.struct(*[attribute_value(c).alias(c) for c in schema.names])
+
+
+def typed_struct(schema: TableSchema) -> Column:
+    """Declared columns converted from ``raw``; invalid or absent values give NULL."""
+    return F.struct(*[convert(F.col("raw")[c.name], c.type).alias(c.name) for c in schema.columns])
+
+
 def check_lines(lines: DataFrame, schema: TableSchema) -> DataFrame:
     """Parse and validate lines of one dump table.
 
     Output: the line columns plus ``well_formed``, ``malformed_reason``, ``names``, ``values``,
-    ``raw`` (declared strings) and ``faults``.
+    ``raw`` (declared strings), ``typed`` (converted values) and ``faults``.  Each value is
+    converted once; a present value whose conversion is NULL is an ``invalid_value``.
     """
-    with_raw = declared_strings(parse_rows(lines), schema)
-    return materialize(with_raw, list(with_raw.columns), {"faults": fault_array(schema)})
+    parsed = parse_rows(lines)
+    cols = list(parsed.columns)
+    with_raw = parsed.select(*cols, raw_struct(schema).alias("raw"))
+    with_typed = with_raw.select(*cols, "raw", typed_struct(schema).alias("typed"))
+    judged = with_typed.select(*cols, "raw", "typed", fault_array(schema).alias("_faults"))
+    return materialize(judged, cols + ["raw", "typed"], {"faults": F.col("_faults")})
 
 
 def typed_columns(schema: TableSchema) -> list[Column]:
@@ -83,7 +100,7 @@ def typed_columns(schema: TableSchema) -> list[Column]:
 
 def typed_rows(checked: DataFrame, schema: TableSchema) -> DataFrame:
     """Typed rows of the fault-free lines, in declared column order."""
-    return checked.where(F.size("faults") == 0).select(*typed_columns(schema))
+    return checked.where(F.size("faults") == 0).select(*[F.col("typed")[c].alias(c) for c in schema.names])
 
 
 def apply_schema(parsed: DataFrame, schema: TableSchema) -> DataFrame:

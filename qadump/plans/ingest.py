@@ -27,6 +27,7 @@ from qadump.functions.xml import is_row_line
 from qadump.operators import files
 from qadump.operators.export import export_jsonl, record_json
 from qadump.operators.table import ensure_database, is_empty, row_count, write_table_if_empty
+from qadump.operators.parse import declared_strings
 from qadump.operators.validate import check_lines, typed_columns
 from qadump.schemas import DUMP_TABLES, LOOKUP_SCHEMA, LOOKUPS, lookup_table, table_schema
 from qadump.session import scratch_dir
@@ -87,7 +88,7 @@ def stage_checked(lines: DataFrame, table: str, stage_path: str) -> tuple[DataFr
     The stage is a Parquet table in the cluster's shared checkpoint folder: both outputs and
     the validation read it, so the file is parsed exactly once, and a lost executor costs a
     re-read of the stage rather than a re-parse.  Returns the staged frame (``line_no``,
-    ``line`` of faulty lines only, ``names``, ``values``, ``raw``, ``faults``) and an
+    ``line`` of faulty lines only, ``names``, ``values``, ``faults``) and an
     observation holding ``lines`` and ``row_lines``.
     """
     schema = table_schema(table)
@@ -97,7 +98,7 @@ def stage_checked(lines: DataFrame, table: str, stage_path: str) -> tuple[DataFr
     checked = check_lines(counted, schema)
     slim = checked.select(
         "line_no", F.when(F.size("faults") > 0, F.col("line")).alias("line"),
-        "names", "values", "raw", "faults")
+        "names", "values", "faults")
     slim.write.parquet(stage_path)
     return lines.sparkSession.read.parquet(stage_path), obs
 
@@ -124,7 +125,7 @@ def _load_staged(staged: DataFrame, table: str, target: Target, lines: int, row_
     export_jsonl(json_rows.observe(obs, F.count(F.lit(1)).alias("n")), target.export_dir(), table,
                  num_shards=num_shards)
     exported = int(obs.get.get("n", 0))
-    typed = clean.select(*typed_columns(schema))
+    typed = declared_strings(clean, schema).select(*typed_columns(schema))
     result = write_table_if_empty(typed, name, path, schema.struct_type())
     return TableLoad(table, lines, row_lines, int(faults), LOADED, result.rows_written, exported)
 
