@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -142,26 +143,31 @@ def load_comments_jsonl(spark: SparkSession, dump_dir: str) -> DataFrame:
         return jsonl_typed_rows(check_jsonl_lines(lines, COMMENTS), COMMENTS)
 
 
+def _export_bzip2_table(spark: SparkSession, dump: Dump, t, out: str) -> tuple[list[str], tuple | None]:
+    checked = check_lines(dump.lines(t.name), t)
+    stage = f"{out}/_stage-{t.name}"
+    try:
+        checked.select("line_no", "names", "values", "faults").write.parquet(stage)
+        staged = spark.read.parquet(stage)
+        if not staged.where(F.size("faults") > 0).isEmpty():
+            return [], (f"{t.name}.jsonl.bz2", None)
+        return export_jsonl(json_records(staged), out, t.name, num_shards=1, compression="bzip2"), None
+    finally:
+        files.remove_own_folder(spark, stage)
+
+
 def export_dump_bzip2(spark: SparkSession, dump_dir: str) -> DataFrame:
     """``file, records``: one ``<Table>.jsonl.bz2`` per clean table and lookup.
 
-    A table whose file has any fault is not exported and gets NULL records.
+    A table whose file has any fault is not exported and gets NULL records.  The tables are
+    independent jobs, submitted together so the cluster compresses several files at once.
     """
     out = scratch_dir(spark, "export-bz2")
     dump = Dump(spark, dump_dir)
-    rows = []
-    written = []
-    for t in DUMP_TABLES:
-        checked = check_lines(dump.lines(t.name), t)
-        stage = f"{out}/_stage-{t.name}"
-        checked.select("line_no", "names", "values", "faults").write.parquet(stage)
-        staged = spark.read.parquet(stage)
-        if staged.where(F.size("faults") > 0).isEmpty():
-            paths = export_jsonl(json_records(staged), out, t.name, num_shards=1, compression="bzip2")
-            written += paths
-        else:
-            rows.append((f"{t.name}.jsonl.bz2", None))
-        files.remove_own_folder(spark, stage)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = list(pool.map(lambda t: _export_bzip2_table(spark, dump, t, out), DUMP_TABLES))
+    written = [p for paths, _ in results for p in paths]
+    rows = [skip for _, skip in results if skip is not None]
     for name in LOOKUPS:
         written += export_jsonl(ingest.lookup_json(spark, name), out, name, num_shards=1,
                                 compression="bzip2")
@@ -234,9 +240,13 @@ def roundtrip_table(spark: SparkSession, dump: Dump, table: str, target: ingest.
 
 
 def export_roundtrip_check(spark: SparkSession, dump_dir: str) -> DataFrame:
-    """Typed table versus reloaded export for the six tables that carry no faults."""
+    """Typed table versus reloaded export for the six tables that carry no faults.
+
+    The six loads are independent jobs and are submitted together.
+    """
     out, database = new_dataset(spark, "roundtrip")
     target = ingest.Target(out, database)
     dump = Dump(spark, dump_dir)
-    frames = [roundtrip_table(spark, dump, t, target) for t in ROUNDTRIP_TABLES]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        frames = list(pool.map(lambda t: roundtrip_table(spark, dump, t, target), ROUNDTRIP_TABLES))
     return reduce(lambda a, b: a.unionByName(b), frames)
