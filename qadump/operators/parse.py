@@ -43,7 +43,7 @@ def materialize(df: DataFrame, keep: list[str], computed: dict) -> DataFrame:
 
 
 def parse_rows(lines: DataFrame) -> DataFrame:
-    """Parse row lines into ``names`` and decoded ``values`` with a well-formedness verdict.
+    """Parse row lines into ``names`` and decoded ``values`` with a well-formedness decision.
 
     Lines that are not row lines are dropped first.  The output has the input columns plus
     ``well_formed`` (boolean), ``malformed_reason`` (NULL when well formed), ``names`` and
@@ -80,9 +80,9 @@ def parse_rows(lines: DataFrame) -> DataFrame:
               F.lit("element content is not well-formed XML"))
     )
     values = F.coalesce(F.col("_fast"), F.transform(F.col("_slow"), lambda d: d["_v"]))
-    judged = split.select(*keep, "line", "_names", reason.alias("_reason"), values.alias("_values"))
+    classified = split.select(*keep, "line", "_names", reason.alias("_reason"), values.alias("_values"))
     ok = F.col("_reason").isNull()
-    return materialize(judged, keep + ["line"], {
+    return materialize(classified, keep + ["line"], {
         "well_formed": ok,
         "malformed_reason": F.col("_reason"),
         "names": F.when(ok, F.col("_names")),

@@ -8,7 +8,7 @@ Each row line gets an array ``faults`` of ``struct<reason, field, message, value
 * ``unknown_field``: an attribute name the schema does not declare (exact, case-sensitive).
 
 A line with an empty ``faults`` array is *fault-free*; only such lines become typed rows.
-The verdict depends on the line alone, so validation, typed conversion and export all come
+The outcome depends on the line alone, so validation, typed conversion and export all come
 from the same single pass and never need a join.
 """
 
@@ -89,8 +89,8 @@ def check_lines(lines: DataFrame, schema: TableSchema) -> DataFrame:
     cols = list(parsed.columns)
     with_raw = parsed.select(*cols, raw_struct(schema).alias("raw"))
     with_typed = with_raw.select(*cols, "raw", typed_struct(schema).alias("typed"))
-    judged = with_typed.select(*cols, "raw", "typed", fault_array(schema).alias("_faults"))
-    return materialize(judged, cols + ["raw", "typed"], {"faults": F.col("_faults")})
+    classified = with_typed.select(*cols, "raw", "typed", fault_array(schema).alias("_faults"))
+    return materialize(classified, cols + ["raw", "typed"], {"faults": F.col("_faults")})
 
 
 def typed_columns(schema: TableSchema) -> list[Column]:
