@@ -33,17 +33,44 @@ def posts_by_type_and_year(spark: SparkSession, dump_dir: str) -> DataFrame:
     return count_posts_by_type_and_year(typed_table(spark, dump_dir, "Posts"))
 
 
+def _tagged(df: DataFrame, parts: list[dict]) -> DataFrame:
+    """One row per matching part of each input row, in a single scan.
+
+    Each part is ``{"when": condition, "side": n, "key": expression, column: expression, ...}``;
+    parts share their column names.  The result is deduplicated by one aggregation whose ``side`` output
+    (an aggregate, not a grouping key) lets callers split the rows without Catalyst pushing
+    their filters down into the scan, so every consumer reuses the same shuffle.
+    """
+    names = [k for k in parts[0] if k not in ("when", "side")]
+    arr = F.array(*[
+        F.struct(F.when(p["when"], F.lit(p["side"])).alias("_side"), *[p[n].alias(n) for n in names])
+        for p in parts
+    ])
+    # Rows without a key can never match; dropping them here also keeps the join's inferred
+    # NULL filter from making the consumers' plans differ.
+    rows = df.select(F.inline(arr)).where(F.col("_side").isNotNull() & F.col("key").isNotNull())
+    return rows.groupBy("_side", *names).agg(F.max("_side").alias("side")).drop("_side")
+
+
 def find_answer_count_mismatches(posts: DataFrame) -> DataFrame:
-    """Questions whose stored AnswerCount (NULL as 0) differs from their distinct answer Ids."""
-    questions = posts.where(F.col("PostTypeId") == QUESTION).select("Id", "AnswerCount").distinct()
-    answers = (
-        posts.where((F.col("PostTypeId") == ANSWER) & F.col("ParentId").isNotNull())
-        .groupBy(F.col("ParentId").alias("Id"))
-        .agg(F.count_distinct("Id").alias("answers"))
-    )
+    """Questions whose stored AnswerCount (NULL as 0) differs from their distinct answer Ids.
+
+    Posts are scanned once: question versions (Id, AnswerCount) and answers (ParentId, Id)
+    come from the same projection and share one deduplicating shuffle.
+    """
+    kind = F.col("PostTypeId")
+    null_long = F.lit(None).cast("bigint")
+    tagged = _tagged(posts, [
+        {"when": kind == QUESTION, "side": 1, "key": F.col("Id"), "v": F.col("AnswerCount"), "a": null_long},
+        {"when": (kind == ANSWER) & F.col("ParentId").isNotNull(), "side": 2,
+         "key": F.col("ParentId"), "v": null_long, "a": F.col("Id")},
+    ])
+    answers = tagged.groupBy("key").agg(F.count(F.when(F.col("side") == 2, 1)).alias("answers"))
+    questions = tagged.where(F.col("side") == 1).select("key", "v")
     return (
-        questions.join(answers, "Id", "left")
-        .select("Id", "AnswerCount", F.coalesce("answers", F.lit(0)).alias("answers"))
+        questions.join(answers, "key", "left")
+        .select(F.col("key").alias("Id"), F.col("v").alias("AnswerCount"),
+                F.coalesce("answers", F.lit(0)).alias("answers"))
         .where(F.coalesce("AnswerCount", F.lit(0)) != F.col("answers"))
     )
 
@@ -78,22 +105,28 @@ def check_accepted_answers(posts: DataFrame) -> DataFrame:
     """``Id, AcceptedAnswerId, problem`` for questions with a broken accepted answer.
 
     ``missing``: no post row has that Id; ``not_answer``: none of those rows is an answer;
-    ``other_question``: no answer row among them has the question as parent.
+    ``other_question``: no answer row among them has the question as parent.  Posts are
+    scanned once: each accepted pair and each potential target row is keyed by the accepted
+    Id in the same projection, deduplicated in one shuffle, and the two sides meet on it.
     """
-    accepted = (
-        posts.where((F.col("PostTypeId") == QUESTION) & F.col("AcceptedAnswerId").isNotNull())
-        .select("Id", "AcceptedAnswerId").distinct()
-    )
-    targets = posts.select(
-        F.col("Id").alias("target_id"), F.col("PostTypeId").alias("target_type"),
-        F.col("ParentId").alias("target_parent"),
-    )
-    joined = accepted.join(targets, accepted["AcceptedAnswerId"] == targets["target_id"], "left")
+    kind = F.col("PostTypeId")
+    null_long = F.lit(None).cast("bigint")
+    tagged = _tagged(posts, [
+        {"when": (kind == QUESTION) & F.col("AcceptedAnswerId").isNotNull(), "side": 1,
+         "key": F.col("AcceptedAnswerId"), "qid": F.col("Id"), "type": null_long, "parent": null_long},
+        {"when": F.col("Id").isNotNull(), "side": 2,
+         "key": F.col("Id"), "qid": null_long, "type": kind, "parent": F.col("ParentId")},
+    ])
+    accepted = tagged.where(F.col("side") == 1).select("key", "qid")
+    targets = tagged.where(F.col("side") == 2).select(
+        F.col("key").alias("target_id"), F.col("type").alias("target_type"),
+        F.col("parent").alias("target_parent"))
+    joined = accepted.join(targets, accepted["key"] == targets["target_id"], "left")
     is_answer = F.col("target_type") == ANSWER
-    summary = joined.groupBy("Id", "AcceptedAnswerId").agg(
+    summary = joined.groupBy("qid", "key").agg(
         F.count("target_id").alias("rows"),
         F.max(F.coalesce(is_answer, F.lit(False))).alias("any_answer"),
-        F.max(F.coalesce(is_answer & (F.col("target_parent") == F.col("Id")), F.lit(False)))
+        F.max(F.coalesce(is_answer & (F.col("target_parent") == F.col("qid")), F.lit(False)))
         .alias("answers_it"),
     )
     problem = (
@@ -101,8 +134,8 @@ def check_accepted_answers(posts: DataFrame) -> DataFrame:
         .when(~F.col("any_answer"), "not_answer")
         .when(~F.col("answers_it"), "other_question")
     )
-    return summary.select("Id", "AcceptedAnswerId", problem.alias("problem")).where(
-        F.col("problem").isNotNull())
+    return summary.select(F.col("qid").alias("Id"), F.col("key").alias("AcceptedAnswerId"),
+                          problem.alias("problem")).where(F.col("problem").isNotNull())
 
 
 def accepted_answer_integrity(spark: SparkSession, dump_dir: str) -> DataFrame:
