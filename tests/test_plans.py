@@ -28,3 +28,19 @@ def test_votes_by_type_aggregates_before_join(spark, tiny):
 def test_small_scan_is_spread_over_cores(spark, tiny):
     lines = Dump(spark, tiny).lines("Votes")
     assert lines.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
+def _final_plan(df):
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    if "== Final Plan ==" in text:
+        text = text.split("== Final Plan ==", 1)[1].split("== Initial Plan ==", 1)[0]
+    return text
+
+
+def test_each_table_is_scanned_once_per_report(spark, tiny):
+    from qadump.analytics import posts, profile, users
+    assert _final_plan(posts.answer_count_mismatch(spark, tiny)).count("FileScan parquet") == 1
+    assert _final_plan(posts.accepted_answer_integrity(spark, tiny)).count("FileScan parquet") == 1
+    assert _final_plan(profile.dangling_reference_report(spark, tiny)).count("FileScan parquet") == 8
+    assert _final_plan(users.user_activity_summary(spark, tiny)).count("FileScan parquet") == 5
