@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 from qadump.functions import xml as X
 from qadump.schemas import TableSchema
 
-PARSED_COLUMNS = ("line_no", "line", "well_formed", "malformed_reason", "names", "values")
-
-
 def filter_row_lines(lines: DataFrame) -> DataFrame:
     """Keep only lines that hold a dump row; drop declarations, root tags and blank lines.
 

@@ -28,17 +28,6 @@ class TableWrite:
     rows_after: int
 
 
-def _quoted(name: str) -> str:
-    return ".".join(f"`{part}`" for part in name.split("."))
-
-
-def table_location(spark: SparkSession, table: str) -> str | None:
-    if not spark.catalog.tableExists(table):
-        return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(table)}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"] if rows else None
-
-
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the catalog database (namespace) of a dataset if it does not exist."""
     clause = f" LOCATION '{location}'" if location else ""

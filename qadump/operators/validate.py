@@ -119,10 +119,3 @@ def fault_rows(checked: DataFrame, table: str) -> DataFrame:
     return checked.select(
         F.lit(table).alias("table"), "line_no", F.explode("faults").alias("f")
     ).select("table", "line_no", "f.reason", "f.field", "f.message", "f.value")
-
-
-def records(checked: DataFrame) -> DataFrame:
-    """The raw record of each fault-free line as ``record: map<string,string>`` in document order."""
-    return checked.where(F.size("faults") == 0).select(
-        "line_no", F.map_from_arrays("names", "values").alias("record")
-    )

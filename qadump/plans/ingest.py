@@ -17,7 +17,7 @@ first refused table.  ``resume_ingest_dump`` keeps tables already loaded and loa
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +54,6 @@ class Target:
 
     output_dir: str
     database: str
-    tables: dict = field(default_factory=dict)
 
     def table_name(self, table: str) -> str:
         return f"{self.database}.{table}"
@@ -104,13 +103,16 @@ def stage_checked(lines: DataFrame, table: str, stage_path: str) -> tuple[DataFr
 
 
 def _load_staged(staged: DataFrame, table: str, target: Target, lines: int, row_lines: int,
-                 rows_filter=None, num_shards: int = 1) -> TableLoad:
-    """Validate the staged rows and write export and typed table if allowed."""
+                 allow_faults: bool = False, num_shards: int = 1) -> TableLoad:
+    """Validate the staged rows and write export and typed table if allowed.
+
+    With ``allow_faults`` the fault-free rows are written even when other lines have faults.
+    """
     spark = staged.sparkSession
     schema = table_schema(table)
     faults = staged.agg(F.coalesce(F.sum(F.size("faults")), F.lit(0))).first()[0]
     clean = staged.where(F.size("faults") == 0)
-    if rows_filter is None and faults > 0:
+    if faults > 0 and not allow_faults:
         return TableLoad(table, lines, row_lines, int(faults), FAULTY, 0, 0)
     name = target.table_name(table)
     path = target.table_path(table)
@@ -275,7 +277,7 @@ def ingest_with_quarantine(spark: SparkSession, dump_dir: str, table: str, outpu
         q_name = target.table_name(f"{table}_quarantine")
         write_table_if_empty(quarantine, q_name, target.table_path(f"{table}_quarantine"))
         _load_staged(staged, table, target, int(counts["lines"]), int(counts["row_lines"]),
-                     rows_filter="fault_free")
+                     allow_faults=True)
     finally:
         files.remove_own_folder(spark, stage)
     return spark.table(q_name)
