@@ -191,6 +191,17 @@ def publish_lookup(spark: SparkSession, name: str, target: Target) -> tuple[str,
     return LOADED, result.rows_written
 
 
+def publish_lookups(spark: SparkSession, output_dir: str, database: str) -> DataFrame:
+    """Export the three lookups as ``<name>.jsonl`` and load them as typed tables.
+
+    Output: ``table, status, rows`` for PostType, PostHistoryType and VoteType; a lookup
+    table that already has rows is ``kept`` unchanged.
+    """
+    target = _target(spark, output_dir, database)
+    rows = [(name, *publish_lookup(spark, name, target)) for name in LOOKUPS]
+    return spark.createDataFrame(rows, "table string, status string, rows bigint")
+
+
 def run_ingest_dump(spark: SparkSession, dump_dir: str, output_dir: str, database: str,
                     tables: list[str] | None = None) -> list[tuple[str, int]]:
     """Load every table in order, then the lookups; raise at the first refused table."""

@@ -137,3 +137,11 @@ def test_ingest_dump_clean_tables(spark, scratch, small_dump):
     done = ingest.run_ingest_dump(spark, small_dump, out, db, tables=["Votes", "Tags"])
     assert done == [("Votes", 3), ("Tags", 2), ("PostType", 8), ("PostHistoryType", 31), ("VoteType", 14)]
     assert spark.table(f"{db}.Tags").where(F.col("TagName") == "c#").count() == 1
+
+
+def test_publish_lookups_all_three(spark, scratch):
+    out, db = _new(scratch, spark, "lookups3")
+    got = {r.table: (r.status, r.rows) for r in ingest.publish_lookups(spark, out, db).collect()}
+    assert got == {"PostType": ("loaded", 8), "PostHistoryType": ("loaded", 31), "VoteType": ("loaded", 14)}
+    again = {r.table: r.status for r in ingest.publish_lookups(spark, out, db).collect()}
+    assert set(again.values()) == {"kept"}

@@ -44,3 +44,23 @@ def test_each_table_is_scanned_once_per_report(spark, tiny):
     assert _final_plan(posts.accepted_answer_integrity(spark, tiny)).count("FileScan parquet") == 1
     assert _final_plan(profile.dangling_reference_report(spark, tiny)).count("FileScan parquet") == 8
     assert _final_plan(users.user_activity_summary(spark, tiny)).count("FileScan parquet") == 5
+
+
+def test_large_file_is_read_in_several_pieces(spark, scratch):
+    import os
+    from qadump.sources.dump import scan_dump_lines
+    # A made-up dump file of about 2 MB.
+    path = os.path.join(scratch, "Votes.xml")
+    with open(path, "w") as fh:
+        fh.write('<?xml version="1.0" encoding="utf-8"?>\n<votes>\n')
+        for i in range(40000):
+            fh.write(f'  <row Id="{i}" PostId="{i % 50}" VoteTypeId="2" />\n')
+        fh.write("</votes>\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(256 * 1024))
+    try:
+        lines = scan_dump_lines(spark, path)
+        assert lines.rdd.getNumPartitions() > 4
+        assert lines.count() == 40003
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
