@@ -1,0 +1 @@
+"""Column expressions for recognising, decoding and converting dump values."""

@@ -1,0 +1 @@
+"""Structured Streaming ingest of dump lines and running counts."""
