@@ -157,3 +157,9 @@ DISTINCT_VOTES_SQL = f"""
 WITH v AS ({TYPED_VOTES})
 SELECT DISTINCT Id, PostId, VoteTypeId, UserId, CreationDate, BountyAmount FROM v
 """
+
+TOP_VOTED_POSTS_SQL = f"""
+WITH v AS ({TYPED_VOTES}),
+     c AS (SELECT PostId, count(*) AS n FROM v GROUP BY PostId)
+SELECT PostId, CAST(n AS DOUBLE) AS votes FROM c WHERE n >= 0.01 * (SELECT count(*) FROM v)
+"""

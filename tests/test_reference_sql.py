@@ -16,6 +16,7 @@ CASES = [
     (votes.bounty_totals_per_post, votes.BOUNTY_TOTALS_SQL),
     (votes.monthly_vote_counts, votes.MONTHLY_VOTES_SQL),
     (votes.deduplicate_votes, votes.DISTINCT_VOTES_SQL),
+    (votes.approx_top_voted_posts, votes.TOP_VOTED_POSTS_SQL),
     (links.most_linked_posts, links.MOST_LINKED_SQL),
     (checks.row_lines, checks.ROW_LINES_SQL),
     (checks.declared_vote_attributes, checks.DECLARED_VOTE_ATTRIBUTES_SQL),
