@@ -104,3 +104,16 @@ WITH l AS ({TYPED_POST_LINKS}),
 SELECT CAST(row_number() OVER (ORDER BY inbound DESC, PostId) AS INTEGER) AS rank, PostId, inbound, duplicates
 FROM c ORDER BY inbound DESC, PostId LIMIT 100
 """
+
+# Reference statement of the link clusters: the set of posts reachable from each post, by a
+# recursive walk over both link directions (quadratic in cluster size; for checking only).
+COMPONENTS_SQL = f"""
+WITH RECURSIVE l AS ({TYPED_POST_LINKS}),
+     e AS (SELECT PostId AS a, RelatedPostId AS b FROM l WHERE PostId IS NOT NULL AND RelatedPostId IS NOT NULL
+           UNION SELECT RelatedPostId, PostId FROM l WHERE PostId IS NOT NULL AND RelatedPostId IS NOT NULL),
+     v AS (SELECT PostId AS x FROM l WHERE PostId IS NOT NULL
+           UNION SELECT RelatedPostId FROM l WHERE RelatedPostId IS NOT NULL),
+     walk(x, y) AS (SELECT x, x FROM v UNION SELECT walk.x, e.b FROM walk JOIN e ON walk.y = e.a),
+     comp AS (SELECT x AS PostId, min(y) AS component FROM walk GROUP BY x)
+SELECT PostId, component, count(*) OVER (PARTITION BY component) AS size FROM comp
+"""

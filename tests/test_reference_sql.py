@@ -18,6 +18,7 @@ CASES = [
     (votes.deduplicate_votes, votes.DISTINCT_VOTES_SQL),
     (votes.approx_top_voted_posts, votes.TOP_VOTED_POSTS_SQL),
     (links.most_linked_posts, links.MOST_LINKED_SQL),
+    (links.post_link_components, links.COMPONENTS_SQL),
     (checks.row_lines, checks.ROW_LINES_SQL),
     (checks.declared_vote_attributes, checks.DECLARED_VOTE_ATTRIBUTES_SQL),
     (runs.load_votes, runs.LOADED_VOTES_SQL),
