@@ -107,3 +107,12 @@ def test_replace_moves_over_existing_file(spark, scratch):
     open(b, "w").write("stale")
     files.replace(spark, a, b)
     assert open(b).read() == "new" and not os.path.exists(a)
+
+
+def test_export_engine_chosen_shards(spark, scratch, checked):
+    out = os.path.join(scratch, "export-auto")
+    paths = export_jsonl(_records(checked), out, "Votes", num_shards=0)
+    total = len(paths)
+    assert sorted(os.path.basename(p) for p in paths) == [
+        f"Votes-{i:05d}-of-{total:05d}.jsonl" for i in range(total)]
+    assert sum(r.records for r in count_exported_records(spark, paths).collect()) == 4
