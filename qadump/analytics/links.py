@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from qadump.analytics.oracle_sql import TYPED_POST_LINKS
 from qadump.analytics.users import rank_top
-from qadump.session import ensure_checkpoint_dir
+from qadump.operators.components import connected_components
+from qadump.operators.staging import staged
 from qadump.tables import typed_table
 
 DUPLICATE_LINK = 3
@@ -29,70 +30,24 @@ def most_linked_posts(spark: SparkSession, dump_dir: str) -> DataFrame:
     return rank_most_linked(typed_table(spark, dump_dir, "PostLinks"), 100)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of a node to the node's smallest neighbour (or itself)."""
-    both = edges.select(F.col("child").alias("x"), F.col("parent").alias("y")).unionByName(
-        edges.select(F.col("parent").alias("x"), F.col("child").alias("y")))
-    mins = both.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m"))
-    return (
-        both.where(F.col("y") > F.col("x")).join(mins, "x")
-        .select(F.col("y").alias("child"), F.col("m").alias("parent")).distinct()
-    )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Connect a node and its smaller neighbours to the smallest of them."""
-    mins = edges.groupBy("child").agg(F.min("parent").alias("m"))
-    to_min = edges.join(mins, "child").where(F.col("parent") != F.col("m")).select(
-        F.col("parent").alias("child"), F.col("m").alias("parent"))
-    self_to_min = mins.select("child", F.col("m").alias("parent"))
-    return to_min.unionByName(self_to_min).distinct()
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every child has one parent and no parent is itself a child."""
-    parents = edges.select(F.col("parent").alias("child")).distinct()
-    if not edges.join(parents, "child", "left_semi").isEmpty():
-        return False
-    return edges.groupBy("child").count().where(F.col("count") > 1).isEmpty()
-
-
-def connected_components(links: DataFrame, src: str = "PostId", dst: str = "RelatedPostId",
-                         max_rounds: int = 200) -> DataFrame:
+def link_clusters(links: DataFrame, src: str = "PostId", dst: str = "RelatedPostId") -> DataFrame:
     """``PostId, component, size`` over the undirected graph of the link rows.
 
-    Vertices are all non-NULL ends; every row with both ends is an edge.  The alternating
-    large-star / small-star algorithm (Kiveris et al., 2014) turns the edge set into one star
-    per component, centred on the component's smallest vertex, in O(log^2 n) rounds of joins
-    and aggregations; no vertex's neighbourhood is ever gathered in one place.  Each round
-    is checkpointed to the session's checkpoint folder, which cuts the lineage and lets a job
-    that loses executors resume from the last round instead of recomputing all of them.
+    Vertices are all non-NULL ends; every row with both ends is an edge.  ``component`` is
+    the smallest post that can be reached.
     """
-    spark = links.sparkSession
-    ensure_checkpoint_dir(spark)
-    # One pass over the links gives both the vertex set and the initial edges.
-    ends = links.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
-        F.col("a").isNotNull() | F.col("b").isNotNull()).distinct().checkpoint()
-    vertices = ends.select(F.explode(F.array("a", "b")).alias("v")).where(F.col("v").isNotNull()).distinct()
-    edges = (
-        ends.where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-        .select(F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent")).distinct()
-    ).checkpoint()
-    for _ in range(max_rounds):
-        edges = _small_star(_large_star(edges)).checkpoint()
-        if _is_star_forest(edges):
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    labelled = vertices.join(edges, vertices["v"] == edges["child"], "left").select(
-        F.col("v").alias("PostId"), F.coalesce("parent", "v").alias("component"))
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labelled.join(sizes, "component").select("PostId", "component", "size")
+    ends = staged(links.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct(), "links")
+    linked = staged(connected_components(ends, "a", "b"), "links")
+    alone = (ends.select(F.explode(F.array("a", "b")).alias("node")).where(F.col("node").isNotNull()).distinct()
+             .join(linked.select("node"), "node", "left_anti"))
+    sizes = staged(linked.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "links")
+    return linked.join(sizes, "component").select(F.col("node").alias("PostId"), "component", "size").unionByName(
+        alone.select(F.col("node").alias("PostId"), F.col("node").alias("component"), F.lit(1).cast("long").alias("size")))
 
 
 def post_link_components(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Clusters of posts joined by links, labelled by their smallest post id."""
-    return connected_components(typed_table(spark, dump_dir, "PostLinks"))
+    return link_clusters(typed_table(spark, dump_dir, "PostLinks"))
 
 
 # Reference statement of the most-linked report, over the captured PostLinks line table.

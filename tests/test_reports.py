@@ -218,7 +218,7 @@ def test_components_long_chain_and_star(spark):
     lines += [f'<row Id="{1000 + k}" PostId="5" RelatedPostId="{500 + k}" />' for k in range(30)]
     lines.append('<row Id="2000" PostId="900" RelatedPostId="900" />')
     link_rows = typed_rows(check_lines(lines_frame(spark, lines), POST_LINKS), POST_LINKS)
-    got = {r.PostId: (r.component, r.size) for r in links.connected_components(link_rows).collect()}
+    got = {r.PostId: (r.component, r.size) for r in links.link_clusters(link_rows).collect()}
     assert got[900] == (900, 1)
     assert all(got[v] == (100, 60) for v in range(100, 160))
     assert all(got[500 + k] == (5, 31) for k in range(30))
