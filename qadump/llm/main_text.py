@@ -136,7 +136,7 @@ def describe(blocks: list[Block]) -> np.ndarray:
     for i, b in enumerate(blocks):
         near = max(words[i - 1] if i else 0, words[i + 1] if i + 1 < len(words) else 0)
         rows.append([1.0, math.log1p(words[i]) / 3, b.linked / len(b.text), float(b.text[-1] in ".!?\"'”»)。"),
-                     float(b.tag in ("p", "pre", "blockquote")), float(b.tag in ("li", "td", "th", "dd", "dt")),
+                     float(b.tag in ("p", "pre", "blockquote", "h1", "h2", "h3", "h4")), float(b.tag in ("li", "td", "th", "dd", "dt")),
                      math.log1p(near) / 3, float("©" in b.text)])
     return np.array(rows)
 
