@@ -159,7 +159,7 @@ def _link_sets(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every row of ``documents``.
+    """``doc_id, n_shingles, component_id, kept, row_key`` for every row of ``documents``.
 
     Documents are linked when their shingle sets, with A-Z in lower case, have a Jaccard index
     of at least ``percent`` / 100, and form a component when linked directly or through others.
@@ -167,7 +167,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     kept.  Equal sets are compared once for all their documents.  A text of fewer words than a
     shingle counts as one shingle; an empty or NULL text has none and is linked with nothing.
     Rows that repeat a ``doc_id`` are compared by their own texts.  A NULL ``doc_id`` is never
-    the smallest unless its component has no other.  Other columns are ignored.
+    the smallest unless its component has no other.  Other columns are ignored.  ``row_key``
+    is ``xxhash64(doc_id, text)``, by which the rows can be found again.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text").withColumn("row_key", F.xxhash64("doc_id", "text"))
     sketches = staged(texts.mapInArrow(partial(_sketch, size=shingle_words), _SKETCH_SCHEMA), "sketches")
@@ -191,9 +192,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         "set_id", F.coalesce("component_id", "first").alias("component_id")), "components")
     return sketches.join(ids, "set_id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-        .alias("component_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        .alias("component_id"), "row_key").withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate components of all documents, by shingles of two words."""
-    return near_duplicates(text_table(spark, folder, "documents"), shingle_words=2)
+    return near_duplicates(text_table(spark, folder, "documents"), shingle_words=2).select(
+        "doc_id", "n_shingles", "component_id", "kept")
