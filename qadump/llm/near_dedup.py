@@ -10,6 +10,7 @@ are compared in full.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -29,7 +30,7 @@ BANDS, BAND_ROWS = 32, 5
 #: Members of each bucket that the others are compared with in one round.
 HUBS = 3
 
-_SKETCH_SCHEMA = "doc_id long, row_key long, n_shingles long, set_id long, bands array<long>"
+_SKETCH_SCHEMA = "doc_id long, row_key long, n_shingles long, set_id long, bands array<long>, signature binary"
 
 
 def shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
@@ -82,8 +83,8 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
     for batch in batches:
         for row, last, data, offsets in text_chunks(batch.column(1)):
             sets = list(shingle_sets(split_words(data, offsets), size))
-            coordinates = sketch_sets(sets, BANDS * BAND_ROWS) * factors
-            bands = mix(coordinates.reshape(len(sets), BANDS, BAND_ROWS).sum(axis=2)).view(np.int64)
+            sketches = sketch_sets(sets, BANDS * BAND_ROWS)
+            bands = mix((sketches * factors).reshape(len(sets), BANDS, BAND_ROWS).sum(axis=2)).view(np.int64)
             filled = np.array([len(s) > 0 for s in sets])
             ends = np.concatenate([[0], np.cumsum(filled * BANDS)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
@@ -92,7 +93,8 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
                 pa.ListArray.from_arrays(ends, pa.array(bands[filled].ravel())),
-            ], ["doc_id", "row_key", "n_shingles", "set_id", "bands"])
+                pa.array([row.tobytes() for row in sketches.astype(np.uint8)], pa.binary()),
+            ], ["doc_id", "row_key", "n_shingles", "set_id", "bands", "signature"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -106,6 +108,24 @@ def _full_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
             ], ["set_id", "shingles"])
 
 
+def _similar(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose signatures, one byte per coordinate, may belong to similar sets.
+
+    Of two sets with the stated similarity fewer coordinates agree than here asked for with a
+    probability of about 1 in 50 million.
+    """
+    size, share = BANDS * BAND_ROWS, percent / 100
+    least = size * share - 5.5 * math.sqrt(size * share * (1 - share))
+
+    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, size) for c in ("x", "y"))
+            yield batch.select(["a", "b"]).filter(pa.array((x == y).sum(axis=1) >= least))
+
+    both = pairs.join(signatures.toDF("a", "x"), "a").join(signatures.toDF("b", "y"), "b")
+    return both.select("a", "b", "x", "y").mapInArrow(agree, "a long, b long")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` of sets whose full sets have at least the stated similarity."""
     common = F.size(F.array_intersect("x", "y"))
@@ -113,49 +133,49 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(common * 100 >= percent * (F.size("x") + F.size("y") - common)).select("a", "b"))
 
 
-def _with_component(buckets: DataFrame, labels: DataFrame) -> DataFrame:
-    return (buckets.select("bucket", "set_id").join(labels, buckets["set_id"] == labels["node"], "left")
-            .select("bucket", "set_id", F.coalesce("component", "set_id").alias("component")))
-
-
-def _link_sets(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _link_sets(buckets: DataFrame, signatures: DataFrame, full_sets: DataFrame, percent: int) -> DataFrame:
     """``node, component`` of the sets that are linked, directly or through others.
 
     Comparing all members of a bucket with each other would take the square of its size, and a
     document copied with small changes fills whole buckets.  So every member is first compared
-    with a few members only, the hubs.  What they link needs no further comparison; buckets
-    that still hold several components go on with other hubs as long as that links more, and
-    the members left in different components are then compared one by one.
+    with a few members only, the hubs.  What they link needs no further comparison.  While that
+    halves the pairs of members in different components, it is repeated with other hubs; the
+    pairs that are left are then compared one by one.
     """
-    links, turn = None, 0
-    labels = buckets.select(F.col("set_id").alias("node"), F.col("set_id").alias("component")).limit(0)
+    links, labels, before, turn = None, None, math.inf, 0
     while True:
-        known = staged(_with_component(buckets, labels), "buckets") if turn else buckets.withColumn(
-            "component", F.col("set_id"))
-        order = [F.min(F.struct(F.xxhash64("set_id", F.lit(turn * HUBS + i)), "set_id"))["set_id"] for i in range(HUBS)]
-        per_bucket = staged(known.groupBy("bucket").agg(
-            F.array_distinct(F.array(*order)).alias("hubs"), F.count(F.lit(1)).alias("n"),
-            F.min("component").alias("low"), F.max("component").alias("high")).where("low != high"), "hubs")
-        left = totals(per_bucket, members=F.sum("n"), pairs=F.sum(F.col("n") * F.col("n")))
+        known = buckets.withColumn("component", F.col("set_id")) if labels is None else staged(
+            buckets.join(labels, buckets["set_id"] == labels["node"], "left").select(
+                "bucket", "set_id", F.coalesce("component", "set_id").alias("component")), "known")
+        hub = [F.struct(F.xxhash64("set_id", F.lit(turn * HUBS + i)), "set_id", "component") for i in range(HUBS)]
+        parts = known.groupBy("bucket", "component").agg(
+            F.count(F.lit(1)).alias("n"), *[F.min(h).alias(f"hub_{i}") for i, h in enumerate(hub)])
+        mixed = staged(parts.groupBy("bucket").agg(
+            F.array_distinct(F.array(*[F.min(f"hub_{i}") for i in range(HUBS)])).alias("hubs"), F.sum("n").alias("n"),
+            F.sum(F.col("n") * F.col("n")).alias("same"), F.count(F.lit(1)).alias("parts")).where("parts > 1"), "mixed")
+        left = totals(mixed, members=F.sum("n"), pairs=F.sum(F.col("n") * F.col("n") - F.col("same")) / 2)
         if not left.members:
-            return labels
-        every = left.pairs <= 4 * HUBS * left.members or (turn and not merged)
-        if every:
-            other = known.toDF("bucket", "other", "other_component")
-            pairs = known.join(per_bucket.select("bucket"), "bucket").join(other, "bucket").where(
-                "component < other_component").select("set_id", "other")
+            break
+        last = left.pairs <= 4 * HUBS * left.members or left.pairs > before / 2
+        before, turn = left.pairs, turn + 1
+        if last:
+            other = known.join(mixed.select("bucket"), "bucket", "left_semi").toDF("bucket", "other", "other_component")
+            pairs = known.join(other, "bucket").where("component < other_component")
         else:
-            hubs = per_bucket.select("bucket", F.explode("hubs").alias("other"))
-            pairs = known.join(hubs, "bucket").where("set_id != other").select("set_id", "other")
+            hubs = mixed.select("bucket", F.explode("hubs").alias("h")).select(
+                "bucket", F.col("h.set_id").alias("other"), F.col("h.component").alias("other_component"))
+            pairs = known.join(hubs, "bucket").where("component != other_component")
         pairs = staged(pairs.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b"))
                        .distinct(), "pairs")
-        found = staged(_verified(pairs, sets, percent), "links")
-        merged = not found.isEmpty()
+        likely = staged(_similar(pairs, signatures, percent), "likely")
+        found = staged(_verified(likely, full_sets, percent), "links")
         links = found if links is None else links.unionByName(found)
         labels = staged(connected_components(links, "a", "b"), "labels")
-        if every:
-            return labels
-        turn += 1
+        if last:
+            break
+    if labels is None:
+        labels = buckets.select(F.col("set_id").alias("node"), F.col("set_id").alias("component")).limit(0)
+    return labels
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -173,7 +193,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     texts = documents.select(F.col("doc_id").cast("long"), "text").withColumn("row_key", F.xxhash64("doc_id", "text"))
     sketches = staged(texts.mapInArrow(partial(_sketch, size=shingle_words), _SKETCH_SCHEMA), "sketches")
     sets = staged(sketches.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("first"), F.min("row_key").alias("row_key"), F.min("bands").alias("bands")), "sets")
+        F.min("doc_id").alias("first"), F.min("row_key").alias("row_key"), F.min("bands").alias("bands"), F.min("signature").alias("signature")), "sets")
     buckets = sets.select("set_id", F.posexplode("bands").alias("band", "hash")).select(
         "set_id", F.xxhash64("band", "hash").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
@@ -183,7 +203,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     compared = sets.join(buckets.select("set_id").distinct(), "set_id", "left_semi").select("row_key")
     full = texts.join(compared, "row_key", "left_semi").select("row_key", "text").mapInArrow(
         partial(_full_sets, size=shingle_words), "set_id long, shingles array<long>")
-    labels = _link_sets(buckets, staged(full, "full-sets"), percent).toDF("set_id", "component")
+    labels = _link_sets(buckets, sets.select("set_id", "signature"), staged(full, "full-sets"), percent).toDF("set_id", "component")
 
     linked = staged(sets.select("set_id", "first").join(labels, "set_id"), "linked")
     smallest = staged(linked.groupBy("component").agg(F.min("first").alias("component_id")), "smallest")
