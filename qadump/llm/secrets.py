@@ -114,7 +114,9 @@ def fit_forest(findings: DataFrame, trees: int = 20, depth: int = 6) -> Pipeline
     """A random forest fitted on findings with a ``label``."""
     assembler = VectorAssembler(inputCols=[f"f_{name}" for name in FEATURES], outputCol="features")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=1, probabilityCol="p", rawPredictionCol="raw")
-    return Pipeline(stages=[assembler, forest]).fit(_with_features(findings))
+    fitted = Pipeline(stages=[assembler, forest]).fit(_with_features(findings))
+    # A copy leaves out the training summary, which would be sent to all tasks with its data.
+    return PipelineModel([stage.copy() for stage in fitted.stages])
 
 
 def score_findings(findings: DataFrame, model: PipelineModel) -> DataFrame:
