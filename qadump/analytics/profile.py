@@ -150,11 +150,14 @@ def find_dangling_references(tables: dict[str, DataFrame], lookups: dict[str, Da
     flagged = counted.withColumn("hit", F.max((F.col("column") == "").cast("int")).over(same_value))
     refs = flagged.where(F.col("column") != "")
     miss = F.col("hit") == 0
-    return refs.groupBy("column").agg(
+    found = refs.groupBy("column").agg(
         F.sum("n").cast("bigint").alias("refs"),
         F.coalesce(F.sum(F.when(miss, F.col("n"))), F.lit(0)).cast("bigint").alias("dangling"),
         F.count(F.when(miss, F.lit(1))).alias("dangling_values"),
     )
+    names = [(f"{r[0]}.{r[1]}",) for r in (*POST_REFERENCES, *USER_REFERENCES, *LOOKUP_REFERENCES)]
+    every = refs.sparkSession.createDataFrame(names, "column string")
+    return F.broadcast(every).join(found, "column", "left").na.fill(0)
 
 
 def dangling_reference_report(spark: SparkSession, dump_dir: str) -> DataFrame:

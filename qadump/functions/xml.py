@@ -48,7 +48,7 @@ ROW_SHAPE = (
     + _WS + r"*+=" + _WS + r"""*+(?:"[^"]*+"|'[^']*+'))*+)"""
     + _WS + r"*+"
     r"(?:/>|>(?!.*<row)(?:(?!</row).)*+</row[^ \t\r\n>]*+" + _WS + r"*+>)"
-    + _WS + r"*+$"
+    + _WS + r"*+\z"
 )
 
 # One attribute inside a well-shaped start tag: group 1 is the name, group 2 the quoted value.

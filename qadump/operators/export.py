@@ -160,7 +160,7 @@ def export_json_array(json_rows: DataFrame, out_dir: str, name: str,
     for path in out:
         fs_len = _file_length(spark, path)
         if fs_len == 0:
-            files.write_small_text(spark, path, "[\n]\n")
+            files.write_small_text(spark, path, "[]")
     return out
 
 
@@ -182,7 +182,7 @@ def count_exported_records(spark: SparkSession, paths: list[str], layout: str =
     if layout == "jsonl":
         is_record = F.col("value") != ""
     else:
-        is_record = ~F.col("value").isin("[", "]", "")
+        is_record = ~F.col("value").isin("[", "]", "[]", "")
     counted = lines.groupBy("file").agg(F.count(F.when(is_record, 1)).alias("records"))
     names = spark.createDataFrame([(p.rsplit("/", 1)[-1],) for p in paths], "file string")
     return names.join(counted, "file", "left").select(

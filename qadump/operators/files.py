@@ -108,8 +108,11 @@ def concat(spark: SparkSession, parts: list[str], target: str) -> None:
 
     The first part becomes the target; the others are appended to it and disappear.
     """
-    fs, first = _fs(spark, parts[0])
     jvm = spark.sparkContext._jvm
+    # Stores refuse to join empty files; if all are empty, any one of them is the result.
+    fs, _ = _fs(spark, parts[0])
+    parts = [p for p in parts if fs.getFileStatus(jvm.org.apache.hadoop.fs.Path(p)).getLen()] or parts[:1]
+    fs, first = _fs(spark, parts[0])
     if len(parts) > 1:
         rest = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(parts) - 1)
         for i, p in enumerate(parts[1:]):

@@ -28,6 +28,7 @@ from qadump.operators import files
 from qadump.operators.export import export_jsonl, record_json
 from qadump.operators.table import ensure_database, is_empty, row_count, write_table_if_empty
 from qadump.operators.parse import declared_strings
+from qadump.operators.staging import staged
 from qadump.operators.validate import check_lines, typed_columns
 from qadump.schemas import DUMP_TABLES, LOOKUP_SCHEMA, LOOKUPS, lookup_table, table_schema
 from qadump.session import scratch_dir
@@ -275,9 +276,14 @@ def ingest_with_quarantine(spark: SparkSession, dump_dir: str, table: str, outpu
 
     Fault-free rows go to the typed table (if absent or empty) and the export; each faulty
     line goes once, unchanged, to the table ``<database>.<table>_quarantine``.  Output: the
-    quarantine rows ``table, line_no, line, reasons`` (sorted distinct fault reasons).
+    quarantine rows ``table, line_no, line, reasons`` (sorted distinct fault reasons).  If
+    either table already has rows, :class:`DumpLoadError` says so and nothing is written.
     """
     target = _target(spark, output_dir, database)
+    for name in (table, f"{table}_quarantine"):
+        full = target.table_name(name)
+        if spark.catalog.tableExists(full) and not is_empty(spark, full):
+            raise DumpLoadError(f"{full} already has rows; nothing written")
     stage = scratch_dir(spark, f"stage-{table}")
     try:
         staged, obs = stage_checked(Dump(spark, dump_dir).lines(table), table, stage)
@@ -339,16 +345,20 @@ def load_jsonl(spark: SparkSession, lines: DataFrame, table: str, target_table:
     """Load JSON Lines under the declared schema of ``table``.
 
     Returns the typed rows of the fault-free lines.  When ``target_table`` and ``path`` are
-    given, they are written only if no line has a fault and the table is absent or empty;
-    otherwise :class:`DumpLoadError` lists the faults' count.
+    given, they are written only if no line has a fault and the table is absent or empty.
+    Otherwise :class:`DumpLoadError` is raised, and the faults are in ``<target_table>_faults``
+    as ``line_no, reason, field, message``.
     """
     schema = table_schema(table) if table not in LOOKUPS else LOOKUP_SCHEMA
     checked = check_jsonl_lines(lines, schema)
+    if target_table is not None:
+        checked = staged(checked, "jsonl")
     typed = jsonl_typed_rows(checked, schema)
     if target_table is not None:
-        faults = jsonl_fault_rows(checked).count()
-        if faults:
-            raise DumpLoadError(f"{table}: {faults} faults in the JSON Lines input; nothing written")
+        faults = jsonl_fault_rows(checked)
+        if not faults.isEmpty():
+            listed = write_table_if_empty(faults, f"{target_table}_faults", f"{path}_faults")
+            raise DumpLoadError(f"{table}: {listed.rows_after} faults in the JSON Lines input; nothing written")
         result = write_table_if_empty(typed, target_table, path, schema.struct_type())
         if result.outcome == "refused":
             raise DumpLoadError(f"{target_table} already has rows; nothing written")

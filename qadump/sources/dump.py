@@ -34,27 +34,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def spread(df: DataFrame, key: str = "line_no") -> DataFrame:
-    """Give a narrow scan enough partitions to use every core.
-
-    A small or unsplittable input may arrive as one partition, which would parse on a single
-    core.  Hash-partitioning on ``key`` is deterministic, so a retried task sees the same rows.
-    Inputs that are already split widely are returned untouched (no shuffle).
-    """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, key)
-
-
-def scan_dump_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def scan_dump_lines(spark: SparkSession, paths: str | list[str], strict: bool = True) -> DataFrame:
     """Read dump files as lines: ``file, line_no, line``.
 
     Lines end only at LF; a CR before it stays at the end of its line and a lone CR does not
     split.  ``.gz`` and ``.bz2`` files are decompressed while read.  ``line_no`` is a unique,
-    increasing position id within a read (not a dense counter).  Invalid UTF-8 is kept as is
-    and reported as malformed by the parser.
+    increasing position id within a read (not a dense counter).  A line of invalid UTF-8 is an
+    error, or kept as it is if ``strict`` is false.
     """
     if isinstance(paths, str):
         paths = [paths]
@@ -62,7 +48,7 @@ def scan_dump_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return df.select(
         F.col("_metadata.file_path").alias("file"),
         F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
+        (F.validate_utf8("value") if strict else F.col("value")).alias("line"),
     )
 
 
@@ -71,6 +57,12 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("line_no", "line")
 
 
+def _text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of one text file; those of a gzip file, which no two tasks can share, are dealt out."""
+    lines = scan_dump_lines(spark, path, strict=False).select("line_no", "line")
+    return lines.repartition("line_no") if path.endswith(".gz") else lines
+
+
 class Dump:
     """A dump folder: locates each table's file and serves its lines.
 
@@ -101,21 +93,22 @@ class Dump:
             f"no {schema.name}.xml(.gz|.bz2) or {schema.line_table}.parquet in {self.folder}")
 
     def lines(self, table: str) -> DataFrame:
-        """All lines of one table's file as ``line_no, line``, spread over the cluster."""
+        """All lines of one table's file as ``line_no, line``.
+
+        Invalid UTF-8 is left to the parser, which reports the line as malformed.
+        """
         path = self.source_path(table)
         if path.endswith(".parquet"):
-            df = read_line_table(self.spark, path)
-        else:
-            df = scan_dump_lines(self.spark, path).select("line_no", "line")
-        return spread(df)
+            return read_line_table(self.spark, path)
+        return _text_lines(self.spark, path)
 
     def jsonl_lines(self, name: str = "comments_jsonl") -> DataFrame:
         """Lines of a JSON Lines export, from ``<name>.parquet`` or a ``.jsonl`` text file."""
         captured = f"{self.folder}/{name}.parquet"
         if path_exists(self.spark, captured):
-            return spread(read_line_table(self.spark, captured))
+            return read_line_table(self.spark, captured)
         for suffix in (".jsonl", ".jsonl.bz2", ".jsonl.gz"):
             path = f"{self.folder}/{name}{suffix}"
             if path_exists(self.spark, path):
-                return spread(scan_dump_lines(self.spark, path).select("line_no", "line"))
+                return _text_lines(self.spark, path)
         raise FileNotFoundError(f"no JSON Lines export {name} in {self.folder}")

@@ -25,9 +25,8 @@ def test_votes_by_type_aggregates_before_join(spark, tiny):
     assert plan.count("HashAggregate") >= 2  # partial and final
 
 
-def test_small_scan_is_spread_over_cores(spark, tiny):
-    lines = Dump(spark, tiny).lines("Votes")
-    assert lines.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+def test_scan_moves_no_lines(spark, tiny):
+    assert "Exchange" not in _plan(Dump(spark, tiny).lines("Votes"))
 
 
 def _final_plan(df):
