@@ -131,16 +131,18 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, max_false_rejection: flo
     return best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
 
 
-def judge_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def judge_documents(documents: DataFrame, labels: DataFrame, keep: tuple[str, ...] = ("*",)) -> DataFrame:
     """Each row of ``documents`` as the struct ``row``, with its counts and two verdicts.
 
+    ``row`` has the columns named by ``keep``, which are written to shared storage on the way.
+
     ``base_failed`` marks texts of fewer than 50 words, or with over half of their words in
     repeated runs of three words; ``kept`` is false for these and for documents that a rule
     rejects.  A NULL or empty text has no words.  A document without a language is judged
     with all others whose language is not a two-letter code.  Rows that repeat are judged
     alike, and with no labels only the base rules apply.
     """
-    rows = documents.select(F.struct("*").alias("row"), "doc_id", "text", _stratum(F.col("lang")).alias("stratum"))
+    rows = documents.select(F.struct(*keep).alias("row"), "doc_id", "text", _stratum(F.col("lang")).alias("stratum"))
     measured = staged(measure(rows).withColumn("scores", _scores()).drop("text"), "measures")
     cutoffs = fit_cutoffs(measured, labels)
     rejected = F.exists(F.map_entries("cutoffs"), lambda c: F.col("scores")[c["key"]] >= c["value"])
@@ -152,6 +154,6 @@ def judge_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdicts for all documents."""
     documents = text_table(spark, folder, "documents").select("doc_id", "text", "lang")
-    judged = judge_documents(documents, text_table(spark, folder, "labels"))
+    judged = judge_documents(documents, text_table(spark, folder, "labels"), keep=("doc_id",))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          "kept", "stratum", "scores")
