@@ -22,13 +22,15 @@ from pyspark.sql import functions as F
 from qadump.llm.shingles import Words, mix, shingle_hashes, split_words, text_chunks
 from qadump.llm.tables import text_table
 from qadump.operators.components import connected_components
-from qadump.operators.staging import staged, totals
+from qadump.operators.staging import staged
 
 #: Bands and coordinates per band.  Two sets with a similarity of 0.8 share no band with a
 #: probability of (1 - 0.8^5)^32 = 3 in a million; with 0.05 they share one in 1 of 100,000.
 BANDS, BAND_ROWS = 32, 5
-#: Members of each bucket that the others are compared with in one round.
+#: Members of each bucket that all others are compared with.
 HUBS = 3
+#: Size of the table that tells rare shingles from frequent ones (8 MB).
+COUNTERS = 2**20
 
 _SKETCH_SCHEMA = "doc_id long, row_key long, n_shingles long, set_id long, bands array<long>, signature binary"
 
@@ -133,49 +135,97 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(common * 100 >= percent * (F.size("x") + F.size("y") - common)).select("a", "b"))
 
 
+def _hub_pairs(buckets: DataFrame) -> DataFrame:
+    """Each member of a bucket with a few members of it, the hubs."""
+    hub = [F.min(F.struct(F.xxhash64("set_id", F.lit(i)), "set_id")).getField("set_id") for i in range(HUBS)]
+    hubs = staged(buckets.groupBy("bucket").agg(F.array_distinct(F.array(*hub)).alias("hubs")), "hubs")
+    return (buckets.join(hubs.select("bucket", F.explode("hubs").alias("hub")), "bucket").where("set_id != hub")
+            .select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct())
+
+
+def _shingle_counts(sets: DataFrame) -> np.ndarray:
+    """In how many sets the shingles of each of ``COUNTERS`` classes occur: a table of fixed size."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            shingles = batch.column(0).flatten().to_numpy().view(np.uint64)
+            counts += np.bincount((shingles % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["class", "n"])
+
+    found = sets.select("shingles").mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["class"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``shingle, set_id, component, n, place`` of the rarest shingles of each set, rarest first.
+
+    All sets order their shingles alike.  The first shingle that two similar sets share then
+    stands so early in both that enough others can follow.  Shingles of one set only are left out.
+    """
+    counts = sets.sparkSession.sparkContext.broadcast(_shingle_counts(sets))
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                shingles = batch.column(2)[row].values.to_numpy().view(np.uint64)
+                n = len(shingles)
+                often = counts.value[(shingles % np.uint64(COUNTERS)).astype(np.int64)]
+                place = np.lexsort((shingles, often))[:n - -(-n * percent // 100) + 1]
+                keep = np.flatnonzero(often[place] > 1)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(shingles[place[keep]].view(np.int64)),
+                    *[pa.array(np.full(len(keep), batch.column(c)[row].as_py())) for c in (0, 1)],
+                    pa.array(np.full(len(keep), n)), pa.array(keep),
+                ], ["shingle", "set_id", "component", "n", "place"])
+
+    return sets.select("set_id", "component", "shingles").mapInArrow(
+        rarest, "shingle long, set_id long, component long, n long, place long")
+
+
+def _rare_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets in different components that share a rare shingle, as all similar sets do.
+
+    Most sets with a shingle are often in one component; they are paired with the others only.
+    """
+    rare = staged(_rare_shingles(sets, percent), "rare")
+    parts = rare.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = staged(parts.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+                                                  F.count(F.lit(1)).alias("parts")).where("parts > 1"), "largest")
+    mixed = staged(rare.join(largest.drop("parts"), "shingle"), "mixed")
+    others = mixed.where("component != largest").drop("largest")
+    x, y = mixed.alias("x"), others.alias("y")
+    follow = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
+    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
+                  & ((F.col("x.component") == F.col("x.largest")) | (F.col("x.set_id") < F.col("y.set_id")))
+                  & (follow * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent)).select(
+        F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
+
+
 def _link_sets(buckets: DataFrame, signatures: DataFrame, full_sets: DataFrame, percent: int) -> DataFrame:
     """``node, component`` of the sets that are linked, directly or through others.
 
     Comparing all members of a bucket with each other would take the square of its size, and a
     document copied with small changes fills whole buckets.  So every member is first compared
-    with a few members only, the hubs.  What they link needs no further comparison.  While that
-    halves the pairs of members in different components, it is repeated with other hubs; the
-    pairs that are left are then compared one by one.
+    with a few members only, the hubs; what they link needs no further comparison.  Members
+    that stay apart differ from the text that the bucket has in common.  If two of them are
+    similar, they share some of those differences, so only sets with a rare shingle in common
+    are compared after that.
     """
-    links, labels, before, turn = None, None, math.inf, 0
-    while True:
-        known = buckets.withColumn("component", F.col("set_id")) if labels is None else staged(
-            buckets.join(labels, buckets["set_id"] == labels["node"], "left").select(
-                "bucket", "set_id", F.coalesce("component", "set_id").alias("component")), "known")
-        hub = [F.struct(F.xxhash64("set_id", F.lit(turn * HUBS + i)), "set_id", "component") for i in range(HUBS)]
-        parts = known.groupBy("bucket", "component").agg(
-            F.count(F.lit(1)).alias("n"), *[F.min(h).alias(f"hub_{i}") for i, h in enumerate(hub)])
-        mixed = staged(parts.groupBy("bucket").agg(
-            F.array_distinct(F.array(*[F.min(f"hub_{i}") for i in range(HUBS)])).alias("hubs"), F.sum("n").alias("n"),
-            F.sum(F.col("n") * F.col("n")).alias("same"), F.count(F.lit(1)).alias("parts")).where("parts > 1"), "mixed")
-        left = totals(mixed, members=F.sum("n"), pairs=F.sum(F.col("n") * F.col("n") - F.col("same")) / 2)
-        if not left.members:
-            break
-        last = left.pairs <= 4 * HUBS * left.members or left.pairs > before / 2
-        before, turn = left.pairs, turn + 1
-        if last:
-            other = known.join(mixed.select("bucket"), "bucket", "left_semi").toDF("bucket", "other", "other_component")
-            pairs = known.join(other, "bucket").where("component < other_component")
-        else:
-            hubs = mixed.select("bucket", F.explode("hubs").alias("h")).select(
-                "bucket", F.col("h.set_id").alias("other"), F.col("h.component").alias("other_component"))
-            pairs = known.join(hubs, "bucket").where("component != other_component")
-        pairs = staged(pairs.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b"))
-                       .distinct(), "pairs")
-        likely = staged(_similar(pairs, signatures, percent), "likely")
-        found = staged(_verified(likely, full_sets, percent), "links")
-        links = found if links is None else links.unionByName(found)
-        labels = staged(connected_components(links, "a", "b"), "labels")
-        if last:
-            break
-    if labels is None:
-        labels = buckets.select(F.col("set_id").alias("node"), F.col("set_id").alias("component")).limit(0)
-    return labels
+    def links(pairs: DataFrame) -> DataFrame:
+        return staged(_verified(staged(_similar(staged(pairs, "pairs"), signatures, percent), "likely"), full_sets, percent), "links")
+
+    found = links(_hub_pairs(buckets))
+    labels = staged(connected_components(found, "a", "b"), "labels")
+    known = staged(buckets.join(labels, buckets["set_id"] == labels["node"], "left").select(
+        "bucket", "set_id", F.coalesce("component", "set_id").alias("component")), "known")
+    mixed = staged(known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                   .where("low != high").select("bucket"), "mixed-buckets")
+    apart = known.join(mixed, "bucket", "left_semi").select("set_id", "component").distinct()
+    sets = staged(full_sets.join(staged(apart, "apart"), "set_id"), "apart-sets")
+    return staged(connected_components(found.unionByName(links(_rare_pairs(sets, percent))), "a", "b"), "labels")
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
