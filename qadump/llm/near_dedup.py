@@ -214,10 +214,8 @@ def _link_sets(buckets: DataFrame, signatures: DataFrame, full_sets: DataFrame,
     similar, they share some of those differences, so only sets with a rare shingle in common
     are compared after that.
     """
-    def links(pairs: DataFrame) -> DataFrame:
-        return staged(_verified(staged(_similar(staged(pairs, "pairs"), signatures, percent), "likely"), full_sets, percent), "links")
-
-    found = links(_hub_pairs(buckets))
+    likely = staged(_similar(staged(_hub_pairs(buckets), "pairs"), signatures, percent), "likely")
+    found = staged(_verified(likely, full_sets, percent), "links")
     labels = staged(connected_components(found, "a", "b"), "labels")
     known = staged(buckets.join(labels, buckets["set_id"] == labels["node"], "left").select(
         "bucket", "set_id", F.coalesce("component", "set_id").alias("component")), "known")
@@ -225,7 +223,8 @@ def _link_sets(buckets: DataFrame, signatures: DataFrame, full_sets: DataFrame,
                    .where("low != high").select("bucket"), "mixed-buckets")
     apart = known.join(mixed, "bucket", "left_semi").select("set_id", "component").distinct()
     sets = staged(full_sets.join(staged(apart, "apart"), "set_id"), "apart-sets")
-    return staged(connected_components(found.unionByName(links(_rare_pairs(sets, percent))), "a", "b"), "labels")
+    more = _verified(staged(_rare_pairs(sets, percent), "pairs"), full_sets, percent)
+    return staged(connected_components(found.unionByName(more), "a", "b"), "labels")
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
