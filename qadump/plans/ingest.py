@@ -224,16 +224,22 @@ def run_ingest_dump(spark: SparkSession, dump_dir: str, output_dir: str, databas
     return done
 
 
-def ingest_dump(spark: SparkSession, dump_dir: str, output_dir: str, database: str) -> DataFrame:
-    """Whole-dump load: ``table, rows`` for the 8 tables and 3 lookups (raises on a refusal)."""
-    done = run_ingest_dump(spark, dump_dir, output_dir, database)
+def ingest_dump(spark: SparkSession, dump_dir: str, output_dir: str, database: str,
+                tables: list[str] | None = None) -> DataFrame:
+    """Whole-dump load: ``table, rows`` for the 8 tables and 3 lookups (raises on a refusal).
+
+    ``tables`` names the dump tables to load, if not all; the lookups are always loaded.
+    """
+    done = run_ingest_dump(spark, dump_dir, output_dir, database, tables)
     return spark.createDataFrame(done, "table string, rows bigint")
 
 
 def resume_ingest_dump(spark: SparkSession, dump_dir: str, output_dir: str,
-                       database: str) -> DataFrame:
+                       database: str, tables: list[str] | None = None) -> DataFrame:
     """Restartable whole-dump load: ``table, status, rows`` for all 11 tables.
 
+    ``tables`` names the dump tables to load, if not all; the lookups are always loaded.
+
     Tables that already hold rows are ``kept`` (with their export).  Absent or empty tables
     are loaded, replacing any export a stopped run left behind.  A faulty file stops the
     run; later tables are ``pending`` with NULL rows.  A second run after success reports
@@ -243,7 +249,7 @@ def resume_ingest_dump(spark: SparkSession, dump_dir: str, output_dir: str,
     dump = Dump(spark, dump_dir)
     out: list[tuple[str, str, int | None]] = []
     stopped = False
-    for name in [t.name for t in DUMP_TABLES] + list(LOOKUPS):
+    for name in (tables or [t.name for t in DUMP_TABLES]) + list(LOOKUPS):
         if stopped:
             out.append((name, PENDING, None))
             continue

@@ -134,9 +134,11 @@ def test_ingest_dump_stops_at_first_faulty_table(spark, scratch, small_dump):
 
 def test_ingest_dump_clean_tables(spark, scratch, small_dump):
     out, db = _new(scratch, spark, "dumpok")
-    done = ingest.run_ingest_dump(spark, small_dump, out, db, tables=["Votes", "Tags"])
-    assert done == [("Votes", 3), ("Tags", 2), ("PostType", 8), ("PostHistoryType", 31), ("VoteType", 14)]
+    done = ingest.ingest_dump(spark, small_dump, out, db, tables=["Votes", "Tags"]).collect()
+    assert [tuple(r) for r in done] == [("Votes", 3), ("Tags", 2), ("PostType", 8), ("PostHistoryType", 31), ("VoteType", 14)]
     assert spark.table(f"{db}.Tags").where(F.col("TagName") == "c#").count() == 1
+    again = ingest.resume_ingest_dump(spark, small_dump, out, db, tables=["Votes", "Tags"]).collect()
+    assert [(r.table, r.status) for r in again] == [(r.table, "kept") for r in done]
 
 
 def test_publish_lookups_all_three(spark, scratch):
