@@ -27,9 +27,10 @@ from qadump.operators.staging import totals
 TRAINING_PAGES = 2000
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|svg|noscript|textarea|iframe|object|math)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
+    r"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>"
+    r"|<(script|style|template|svg|noscript|textarea|iframe|object|math)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
     r".*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|aria-label|itemprop|hidden|style)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small "
                     "span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -37,7 +38,10 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _OUTSIDE = frozenset("nav header footer aside form button select option menu dialog head title".split())
 #: How surely an element or a word marks the article: a name alone is a hint.
 _ARTICLE = {"article": 2, "main": 1}
+#: What such a hint weighs against the classifier's costs.
+HINT = 2.0
 #: Words in class, id and role attributes that name a part of a page other than its article.
+#: They are hints too: "has-sidebar" or "no-comments" may stand at the article itself.
 _OUTSIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent contentinfo "
     "cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager "
@@ -61,28 +65,51 @@ class Block:
     outside: bool
     article: int
     linked: int
+    named: int
+    inner: bool
+    doubted: bool = False
     features: list[float] = field(default_factory=list)
 
 
-def _role(tag: str, attributes: str) -> tuple[bool, int]:
-    """Whether an element is named as something other than the article, or as the article."""
-    outside, article = tag in _OUTSIDE, _ARTICLE.get(tag, 0)
+def _role(tag: str, attributes: str) -> tuple[bool, bool, int]:
+    """Whether an element is outside the article, has a word that says so, or is the article."""
+    outside, named, article, hint = tag in _OUTSIDE, False, _ARTICLE.get(tag, 0), 0
     if attributes and tag not in ("html", "body"):
         for name, value in _ATTRIBUTE.findall(attributes):
             name, value = name.lower(), value.strip("\"'").lower()
             if name == "hidden" or name == "style" and re.search(r"display\s*:\s*none", value):
-                return True, 0
+                return True, False, 0
             if name in ("class", "id", "role", "itemprop"):
                 words = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value)))
-                outside |= bool(words & _OUTSIDE_WORDS)
-                article = max(article, int(bool(words & _ARTICLE_WORDS)))
-    return outside, 0 if outside else article
+                named |= bool(words & _OUTSIDE_WORDS)
+                hint |= bool(words & _ARTICLE_WORDS)
+    return outside, named, 0 if outside else max(article, int(hint and not named))
+
+
+def _weigh_names(blocks: list[Block], around: dict[int, int]) -> None:
+    """Mark the blocks whose element is named as another part of the page, where that is credible.
+
+    ``around`` has the next named element around each one.  An element with most of the page's
+    text is no side part, whatever its name, and neither is an article if the page has no other.
+    """
+    sizes = dict.fromkeys(around, 0) | {0: 0}
+    for b in blocks:
+        sizes[b.named] += 0 if b.outside else len(b.text)
+    for element in reversed(around):
+        sizes[around[element]] += sizes[element]
+    for b in blocks:
+        b.doubted = b.named > 0 and 2 * sizes[b.named] <= sizes[0]
+    if not any(b.article == 2 and not b.outside and not b.doubted for b in blocks):
+        for b in blocks:
+            b.doubted &= b.article != 2 or b.inner
 
 
 def split_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, without markup, scripts and comments."""
     blocks: list[Block] = []
-    stack = [("", 0, False, 0)]  # tag, number of the element, outside, article
+    # Tag, number of the element, outside, article, next named element, and whether that is in an article.
+    stack = [("", 0, False, 0, 0, False)]
+    around: dict[int, int] = {}
     text: list[str] = []
     linked, links, elements, at = 0, 0, 0, 0
 
@@ -90,9 +117,9 @@ def split_blocks(page: str) -> list[Block]:
         nonlocal linked
         joined = " ".join(html.unescape("".join(text)).split())
         if joined:
-            tag, number, outside, article = next(e for e in reversed(stack) if e[0] not in _INLINE)
+            tag, number, outside, article, named, inner = next(e for e in reversed(stack) if e[0] not in _INLINE)
             outside |= stack[-1][2]
-            blocks.append(Block(joined, number, tag, outside, article, min(linked, len(joined))))
+            blocks.append(Block(joined, number, tag, outside, article, min(linked, len(joined)), named, inner))
         text.clear()
         linked = 0
 
@@ -120,12 +147,16 @@ def split_blocks(page: str) -> list[Block]:
             while len(stack) > 1 and (stack[-1][0] in closes or closes and stack[-1][0] in _INLINE
                                       and any(e[0] in closes for e in stack)):
                 stack.pop()
-            outside, article = _role(tag, token[4])
+            outside, named, article = _role(tag, token[4])
             elements += 1
-            stack.append((tag, elements, outside or stack[-1][2], max(article, stack[-1][3])))
+            _, _, was_outside, was_article, name, inner = stack[-1]
+            if named:
+                around[elements], name, inner = name, elements, inner or was_article == 2
+            stack.append((tag, elements, outside or was_outside, max(article, was_article), name, inner))
             links = sum(e[0] == "a" for e in stack)
     text.append(page[at:])
     close_block()
+    _weigh_names(blocks, around)
     return blocks
 
 
@@ -194,17 +225,19 @@ def minimum_cut(content: list[float], neighbours: list[dict[int, float]]) -> lis
 def content_blocks(blocks: list[Block], weights: np.ndarray, smoothness: float = 1.0) -> list[bool]:
     """Label the blocks of one page."""
     score = describe(blocks) @ weights
-    marked = max(b.article for b in blocks if not b.outside) if any(not b.outside for b in blocks) else 0
+    marked = max((b.article for b in blocks if not b.outside and not b.doubted), default=0)
     last_under: dict[int, int] = {}
     near: list[dict[int, float]] = [{} for _ in blocks]
     costs = []
     for i, b in enumerate(blocks):
         for j, price in ((i - 1, smoothness), (last_under.get(b.parent, -1), smoothness)):
-            if j >= 0 and blocks[j].outside == b.outside and blocks[j].article == b.article:
+            if j >= 0 and (blocks[j].outside, blocks[j].doubted, blocks[j].article) == (b.outside, b.doubted, b.article):
                 near[i][j] = near[j][i] = near[i].get(j, 0.0) + price
         last_under[b.parent] = i
-        # What an element says outright outweighs the classifier and all neighbours.
-        said = 0.0 if not marked else (1000.0 if marked == 2 else 2.0) * (1 if b.article == marked else -1)
+        # What an element says outright outweighs the classifier and all neighbours; a hint does not.
+        said = 0.0 if not marked else (1000.0 if marked == 2 else HINT) * (1 if b.article == marked else -1)
+        if b.doubted:
+            said = min(said, 0.0) - HINT
         costs.append(float(score[i]) + (-1000.0 if b.outside else said))
     return minimum_cut(costs, near)
 
@@ -224,9 +257,10 @@ def fit_classifier(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> np.ndar
             rows, labels = [], []
             for page in batch.column(0):
                 blocks = split_blocks(page.as_py() or "")
-                if any(b.article == 2 and not b.outside for b in blocks):
+                article = [b.article == 2 and not b.outside and not b.doubted for b in blocks]
+                if any(article):
                     rows += describe(blocks).tolist()
-                    labels += [b.article == 2 and not b.outside for b in blocks]
+                    labels += article
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), pa.array(labels, pa.bool_())], ["x", "y"])
 
     # Equal blocks are counted where they are found, in steps of 1/8, so little is sent.
