@@ -1,32 +1,41 @@
 """Licence statements in documents, recognised sentence by sentence.
 
-Each normalised sentence that is known from licence texts gets an identifier.  The identifiers
+Each normalised sentence that is known from licence texts gets its identifiers.  The identifiers
 of a document, in order, are then matched against rules: a full licence text first, a mere
 mention last.  What one rule has matched is not matched again.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qadump.llm.tables import text_table
 
-#: One of these letter groups is in every known sentence, in lower case.
-KEYWORDS = ["licen", "permission", "redistribut", "warranty", "copyright", "public domain", "spdx", "creative commons", "cc by",
-            "cc-by", "cc0"]
+#: Every known sentence has one of these, in lower case and wherever its lines are wrapped.
+KEYWORDS = r"licen|permission|redistribut|provided|endorse|copyright|domain|spdx|creative|attribution|gpl|cc0|cc[\W_]+by"
+
+#: An SPDX line is a sentence of its own.
+_SPDX_LINE = r"spdx[\W_]+licen[cs]e[\W_]+identifier[\W_]*[^\n]*"
+#: An SPDX line may join several licences.
+_SPDX = r"spdx licen[cs]e identifier (?:[\w.]+ )*?"
+
+
+def _gpl(name: str, version: str) -> str:
+    """The licence's name and then its version, with no other licence's name between them."""
+    other = r"\b(?:apache|mozilla|mpl|gnu lesser|gnu library|lgpl|gnu affero|agpl)"
+    return rf"{name}(?:(?!version {version}\b|{other}).)*+version {version}\b"
+
 
 #: Known sentences: identifier, and a pattern for the sentence in lower case, where everything
-#: but letters, digits and dots is one space.  The first that is found counts.
+#: but letters, digits and dots is one space.  A sentence has the identifiers of all that are found.
 SENTENCES = {
-    "SPDX_MIT": r"spdx licen[cs]e identifier mit\b",
-    "SPDX_APACHE2": r"spdx licen[cs]e identifier apache 2.0",
-    "SPDX_GPL2": r"spdx licen[cs]e identifier gpl 2.0",
-    "SPDX_GPL3": r"spdx licen[cs]e identifier gpl 3.0",
-    "SPDX_BSD2": r"spdx licen[cs]e identifier bsd 2 clause",
-    "SPDX_BSD3": r"spdx licen[cs]e identifier bsd 3 clause",
+    "SPDX_MIT": _SPDX + r"mit\b",
+    "SPDX_APACHE2": _SPDX + r"apache 2.0",
+    "SPDX_GPL2": _SPDX + r"gpl 2.0",
+    "SPDX_GPL3": _SPDX + r"gpl 3.0",
+    "SPDX_BSD2": _SPDX + r"bsd 2 clause",
+    "SPDX_BSD3": _SPDX + r"bsd 3 clause",
     "MIT_GRANT": r"permission is hereby granted free of charge to any person obtaining a copy",
     "MIT_NOTICE": r"above copyright notice and this permission notice .*shall be included",
     "ISC_GRANT": r"permission to use copy modify and or distribute this software for any purpose",
@@ -41,17 +50,17 @@ SENTENCES = {
     "APACHE2_AS_IS": r"distributed under the licen[cs]e is distributed on an as is basis",
     "AGPL3_NAME": r"gnu affero general public licen[cs]e|\bagpl\b",
     "LGPL_NAME": r"gnu (lesser|library) general public licen[cs]e|\blgpl\b",
-    "GPL2_NAME": r"(gnu general public licen[cs]e|\bgpl) ?(as published by the free software foundation )?.*version 2\b",
-    "GPL3_NAME": r"(gnu general public licen[cs]e|\bgpl) ?(as published by the free software foundation )?.*version 3\b|\bgplv3\b",
-    "GPL_NAME": r"gnu general public licen[cs]e",
+    "GPL2_NAME": _gpl(r"(?:gnu general public licen[cs]e|\bgpl)", "2"),
+    "GPL3_NAME": _gpl(r"(?:gnu general public licen[cs]e|\bgpl)", "3") + r"|\bgplv3\b",
+    "GPL_NAME": rf"gnu general public licen[cs]e(?!{_gpl('', '[23]')})",
     "MPL2_NAME": r"mozilla public licen[cs]e (version |v. )?2.0",
     "CC0_NAME": r"\bcc0\b|creative commons zero",
     "CC_BY_NC_ND_NAME": r"\bcc by nc nd\b|attribution noncommercial noderiv",
     "CC_BY_NC_SA_NAME": r"\bcc by nc sa\b|attribution noncommercial sharealike",
-    "CC_BY_NC_NAME": r"\bcc by nc\b|attribution noncommercial",
+    "CC_BY_NC_NAME": r"\bcc by nc\b(?! (?:nd|sa)\b)|attribution noncommercial(?! (?:noderiv|sharealike))",
     "CC_BY_ND_NAME": r"\bcc by nd\b|attribution noderiv",
     "CC_BY_SA_NAME": r"\bcc by sa\b|attribution sharealike",
-    "CC_BY_NAME": r"\bcc by\b|creative commons attribution",
+    "CC_BY_NAME": r"\bcc by\b(?! (?:nc|nd|sa)\b)|creative commons attribution(?! (?:noncommercial|noderiv|sharealike))",
     "MIT_NAME": r"\bmit licen[cs]e",
     "BSD_NAME_ONLY": r"\bbsd licen[cs]e",
     "PUBLIC_DOMAIN": r"released into the public domain|dedicated to the public domain",
@@ -90,15 +99,12 @@ RULES = [
 ]
 
 
-def _has_keyword(lower: Column) -> Column:
-    return reduce(lambda a, b: a | b, [F.contains(lower, F.lit(k)) for k in KEYWORDS])
-
-
-def _identifier(sentence: Column) -> Column:
-    """The identifier of a sentence, or NULL."""
+def _identifiers(sentence: Column) -> Column:
+    """The identifiers of a sentence; reserved rights count only where no licence is named."""
     bare = F.regexp_replace(sentence, r"[^\p{L}\p{N}.]+", " ")
-    return F.transform(F.array(bare), lambda s: F.coalesce(
-        *[F.when(s.rlike(pattern), F.lit(name)) for name, pattern in SENTENCES.items()]))[0]
+    found = F.transform(F.array(bare), lambda s: F.array_compact(F.array(
+        *[F.when(s.rlike(pattern), F.lit(name)) for name, pattern in SENTENCES.items()])))
+    return F.transform(found, lambda f: F.when(F.size(f) > 1, F.array_remove(f, "RIGHTS_RESERVED")).otherwise(f))[0]
 
 
 def find_licenses(documents: DataFrame) -> DataFrame:
@@ -106,15 +112,15 @@ def find_licenses(documents: DataFrame) -> DataFrame:
 
     ``sentences`` lists the identifiers of the document's licence sentences in order, and
     ``licenses`` the licences that the rules find in them, each once.  A sentence ends at a
-    full stop, an exclamation or question mark before white space, or at an empty line, so
-    that wrapped lines stay together.  Both lists are empty for an empty or NULL text.  Other
+    full stop (but not that of "v. 2"), an exclamation or question mark before white space, or at an empty line, so
+    that wrapped lines stay together; an SPDX line is one by itself.  Both lists are empty for an empty or NULL text.  Other
     columns are ignored.
     """
     lower = F.lower(F.coalesce(F.col("text"), F.lit("")))
-    sentences = F.filter(F.split(lower, r"(?<=[.!?])\s+|\n\s*\n"), _has_keyword)
-    found = documents.select(F.col("doc_id").cast("long"), F.when(_has_keyword(lower), F.filter(
-        F.transform(sentences, _identifier), lambda s: s.isNotNull())).otherwise(F.array().cast("array<string>"))
-        .alias("sentences"))
+    apart = F.regexp_replace(lower, f"({_SPDX_LINE})", "\n\n$1\n\n")
+    sentences = F.filter(F.split(apart, r"(?<=[.!?])(?<!\bv\.)\s+|\n\s*\n"), lambda s: s.rlike(KEYWORDS))
+    found = documents.select(F.col("doc_id").cast("long"), F.when(lower.rlike(KEYWORDS), F.flatten(
+        F.transform(sentences, _identifiers))).otherwise(F.array().cast("array<string>")).alias("sentences"))
 
     # Each rule takes what it matches out of the identifiers that are left.
     start = F.struct(F.concat(F.array_join("sentences", " "), F.lit(" ")).alias("left"),
