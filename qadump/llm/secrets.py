@@ -7,6 +7,8 @@ transitions and dictionary words, and at the words around it.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -26,6 +28,8 @@ CANDIDATE = rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9]|{KEY_PREFIX})[A-Za-z0-9
 SHORT = 8
 #: Documents whose words the labelled findings are made of, at most.
 TRAINING_DOCUMENTS = 500
+#: Where fewer documents have enough words of A-Z, words of the dictionary stand in for the rest.
+LEAST_DOCUMENTS = 100
 #: A finding with at least this probability is a secret.
 THRESHOLD = 0.5
 REDACTED = "[SECRET]"
@@ -100,10 +104,15 @@ def labelled_findings(documents: DataFrame, max_documents: int = TRAINING_DOCUME
 
     Secrets are random strings in the usual alphabets, mostly beside a word that names them.
     The others are names, paths, numbers and checksums beside ordinary words, and words,
-    small numbers and code assigned to a secret's name.
+    small numbers and code assigned to a secret's name.  There are always some of each, even
+    without documents.
     """
     words = F.filter(F.split(F.coalesce(F.col("text"), F.lit("")), r"[^A-Za-z]+"), lambda w: F.length(w).between(2, 12))
-    source = documents.select(words.alias("w")).where("size(w) >= 8").limit(max_documents)
+    source = staged(documents.select(words.alias("w")).where("size(w) >= 8").limit(max_documents).select(
+        F.slice("w", 1, 8).alias("w")), "words")
+    rng, spare = random.Random(1), [w for w in DICTIONARY.split("|") if len(w) <= 12]
+    missing = [(rng.sample(spare, 8),) for _ in range(LEAST_DOCUMENTS - source.count())]
+    source = source.unionByName(documents.sparkSession.createDataFrame(missing, "w array<string>"))
     r = source.select("*", F.explode(F.sequence(F.lit(1), F.lit(20))).alias("i")).withColumn(
         "h", F.sha2(F.concat_ws(" ", F.col("i").cast("string"), F.slice("w", 1, 8)), 256))
     pick = "CAST(conv(substr(h, 60, 4), 16, 10) AS INT)"
