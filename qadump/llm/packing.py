@@ -7,6 +7,7 @@ and loss-bearing tokens, and each sequence offers a limited amount of all three.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count
@@ -33,15 +34,17 @@ def load_encoder(path: str):
     """The byte-level BPE tokenizer of a ``tokenizers`` JSON file, run by ``tiktoken``.
 
     Its merges give each token the rank of the merge that makes it, which is all that
-    ``tiktoken`` needs; the ids are the same, several times faster.  Strings of special
-    tokens in a text are ordinary text.
+    ``tiktoken`` needs; the ids are the same, several times faster.  The file's added tokens,
+    such as ``<|endoftext|>``, are found in a text before anything else and have their own ids.
     """
     import json
 
     import tiktoken
 
     with open(path, encoding="utf-8") as file:
-        model = json.load(file)["model"]
+        content = json.load(file)
+    model = content["model"]
+    added = {token["content"]: np.array([token["id"]], "<u4") for token in content.get("added_tokens") or []}
     # Byte-level vocabularies write each byte as one printable character: the printable bytes
     # of Latin-1 as themselves, the others as the characters from 256 on.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -56,7 +59,16 @@ def load_encoder(path: str):
     ids = np.array([vocab[token] for token in order], "<u4")
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
     encoder = tiktoken.Encoding("bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: ids[np.array(encoder.encode_ordinary(text), np.int64)]
+    # The longest of several tokens that begin at one place.
+    special = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True)))})")
+
+    def encode(text: str) -> np.ndarray:
+        if not any(token in text for token in added):
+            return ids[np.array(encoder.encode_ordinary(text), np.int64)]
+        return np.concatenate([added[part] if part in added else ids[np.array(encoder.encode_ordinary(part), np.int64)]
+                               for part in special.split(text)])
+
+    return encode
 
 
 class _Packer:
