@@ -27,10 +27,16 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates, by shingles of five words."""
-    copies = near_duplicates(docs).where("not kept").select("row_key")
+    """One document of each group of near duplicates, by shingles of five words.
+
+    Rows that repeat both id and text have one key, so of those with a kept key one is picked.
+    """
+    keys = staged(near_duplicates(docs).groupBy("row_key").agg(
+        F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1 or not kept"), "row-keys")
     keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
-    return keyed.join(copies, "row_key", "left_anti").select("row.*")
+    single = keyed.join(keys, "row_key", "left_anti")
+    repeated = keyed.join(keys.where("kept"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return single.unionByName(repeated).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

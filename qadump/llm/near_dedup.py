@@ -232,17 +232,18 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
     Documents are linked when their shingle sets, with A-Z in lower case, have a Jaccard index
     of at least ``percent`` / 100, and form a component when linked directly or through others.
-    ``component_id`` is the smallest ``doc_id`` of the component, and only that document is
-    kept.  Equal sets are compared once for all their documents.  A text of fewer words than a
+    ``component_id`` is the smallest ``doc_id`` of the component, and exactly one row with it is
+    kept, even if several have that ``doc_id`` or all are NULL.  Equal sets are compared once for all their documents.  A text of fewer words than a
     shingle counts as one shingle; an empty or NULL text has none and is linked with nothing.
     Rows that repeat a ``doc_id`` are compared by their own texts.  A NULL ``doc_id`` is never
     the smallest unless its component has no other.  Other columns are ignored.  ``row_key``
     is ``xxhash64(doc_id, text)``, by which the rows can be found again.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text").withColumn("row_key", F.xxhash64("doc_id", "text"))
-    sketches = staged(texts.mapInArrow(partial(_sketch, size=shingle_words), _SKETCH_SCHEMA), "sketches")
+    sketches = staged(texts.mapInArrow(partial(_sketch, size=shingle_words), _SKETCH_SCHEMA).withColumn(
+        "row_no", F.monotonically_increasing_id()), "sketches")
     sets = staged(sketches.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("first"), F.min("row_key").alias("row_key"), F.min("bands").alias("bands"), F.min("signature").alias("signature")), "sets")
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "row_no")).alias("first"), F.min("row_key").alias("row_key"), F.min("bands").alias("bands"), F.min("signature").alias("signature")), "sets")
     buckets = sets.select("set_id", F.posexplode("bands").alias("band", "hash")).select(
         "set_id", F.xxhash64("band", "hash").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
@@ -255,13 +256,14 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     labels = _link_sets(buckets, sets.select("set_id", "signature"), staged(full, "full-sets"), percent).toDF("set_id", "component")
 
     linked = staged(sets.select("set_id", "first").join(labels, "set_id"), "linked")
-    smallest = staged(linked.groupBy("component").agg(F.min("first").alias("component_id")), "smallest")
-    found = linked.join(smallest, "component").select("set_id", "component_id")
+    smallest = staged(linked.groupBy("component").agg(F.min("first").alias("smallest")), "smallest")
+    found = linked.join(smallest, "component").select("set_id", "smallest")
     ids = staged(sets.join(found, "set_id", "left").select(
-        "set_id", F.coalesce("component_id", "first").alias("component_id")), "components")
+        "set_id", F.coalesce("smallest", "first").alias("smallest")).select(
+        "set_id", F.col("smallest.doc_id").alias("component_id"), F.col("smallest.row_no").alias("kept_row")), "components")
     return sketches.join(ids, "set_id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-        .alias("component_id"), "row_key").withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        .alias("component_id"), "row_key", (F.col("set_id").isNull() | (F.col("row_no") == F.col("kept_row"))).alias("kept"))
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
