@@ -24,6 +24,8 @@ from qadump.llm.tables import text_table
 POOL = 1024
 #: Id that ends a document.
 END = 0
+#: White space in a row that the fast encoder can't be given: its pattern would overflow the stack.
+LONG_SPACE = 200_000
 
 _SCHEMA = ("doc_id long, start long, length long, loss_tokens long, doc_tokens long, ids binary, "
            "sequence_id long, offset long")
@@ -36,10 +38,12 @@ def load_encoder(path: str):
     Its merges give each token the rank of the merge that makes it, which is all that
     ``tiktoken`` needs; the ids are the same, several times faster.  The file's added tokens,
     such as ``<|endoftext|>``, are found in a text before anything else and have their own ids.
+    Texts with very long runs of white space go to ``tokenizers`` itself.
     """
     import json
 
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
@@ -62,7 +66,12 @@ def load_encoder(path: str):
     # The longest of several tokens that begin at one place.
     special = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True)))})")
 
+    complete = Tokenizer.from_str(json.dumps(content))
+    long_space = re.compile(rf"\s{{{LONG_SPACE}}}")
+
     def encode(text: str) -> np.ndarray:
+        if len(text) >= LONG_SPACE and long_space.search(text):
+            return np.array(complete.encode(text, add_special_tokens=False).ids, "<u4")
         if not any(token in text for token in added):
             return ids[np.array(encoder.encode_ordinary(text), np.int64)]
         return np.concatenate([added[part] if part in added else ids[np.array(encoder.encode_ordinary(part), np.int64)]

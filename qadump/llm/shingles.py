@@ -51,11 +51,14 @@ class Words:
         return np.searchsorted(self.text, np.arange(self.n_texts + 1))
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Words:
-    """Hash the words of the texts that lie in ``data`` from each offset to the next."""
+def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True, breaks: np.ndarray = _IS_SPACE) -> Words:
+    """Hash the words of the texts that lie in ``data`` from each offset to the next.
+
+    ``breaks`` says of each byte whether it parts words, if others than white space do.
+    """
     data = data[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
-    inside = ~_IS_SPACE[data]
+    inside = ~breaks[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     begins = inside.copy()
