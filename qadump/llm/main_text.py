@@ -35,11 +35,13 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                     "span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold the article's text, and those that mark it.
-_OUTSIDE = frozenset("nav header footer aside form button select option menu dialog head title".split())
+_OUTSIDE = frozenset("nav header footer aside button select option menu dialog head title".split())
+#: Parts of lists and tables, whose blocks are as near to the text around as its paragraphs are.
+_LISTS = frozenset("ul ol dl li dt dd table thead tbody tfoot tr td th".split())
 #: How surely an element or a word marks the article: a name alone is a hint.
 _ARTICLE = {"article": 2, "main": 1}
-#: What such a hint weighs against the classifier's costs.
-HINT = 2.0
+#: What a hint, and an article element, weigh against the classifier's costs.
+HINT, MARK = 2.0, 5.0
 #: Words in class, id and role attributes that name a part of a page other than its article.
 #: They are hints too: "has-sidebar" or "no-comments" may stand at the article itself.
 _OUTSIDE_WORDS = frozenset(
@@ -73,7 +75,8 @@ class Block:
 
 def _role(tag: str, attributes: str) -> tuple[bool, bool, int]:
     """Whether an element is outside the article, has a word that says so, or is the article."""
-    outside, named, article, hint = tag in _OUTSIDE, False, _ARTICLE.get(tag, 0), 0
+    # A form may be a search box, or hold the whole page.
+    outside, named, article, hint = tag in _OUTSIDE, tag == "form", _ARTICLE.get(tag, 0), 0
     if attributes and tag not in ("html", "body"):
         for name, value in _ATTRIBUTE.findall(attributes):
             name, value = name.lower(), value.strip("\"'").lower()
@@ -117,9 +120,11 @@ def split_blocks(page: str) -> list[Block]:
         nonlocal linked
         joined = " ".join(html.unescape("".join(text)).split())
         if joined:
-            tag, number, outside, article, named, inner = next(e for e in reversed(stack) if e[0] not in _INLINE)
+            depth = next(i for i in reversed(range(len(stack))) if stack[i][0] not in _INLINE)
+            tag, _, outside, article, named, inner = stack[depth]
             outside |= stack[-1][2]
-            blocks.append(Block(joined, number, tag, outside, article, min(linked, len(joined)), named, inner))
+            around_it = next((e[1] for e in reversed(stack[:depth]) if e[0] not in _LISTS), 0)
+            blocks.append(Block(joined, around_it, tag, outside, article, min(linked, len(joined)), named, inner))
         text.clear()
         linked = 0
 
@@ -150,6 +155,7 @@ def split_blocks(page: str) -> list[Block]:
             outside, named, article = _role(tag, token[4])
             elements += 1
             _, _, was_outside, was_article, name, inner = stack[-1]
+            outside &= tag != "header" or was_article != 2  # an article's own header has its headline
             if named:
                 around[elements], name, inner = name, elements, inner or was_article == 2
             stack.append((tag, elements, outside or was_outside, max(article, was_article), name, inner))
@@ -222,20 +228,24 @@ def minimum_cut(content: list[float], neighbours: list[dict[int, float]]) -> lis
     return [bool(x) for x in label]
 
 
-def content_blocks(blocks: list[Block], weights: np.ndarray, smoothness: float = 1.0) -> list[bool]:
-    """Label the blocks of one page."""
+def content_blocks(blocks: list[Block], weights: np.ndarray, adjacency: float = 1.0, proximity: float = 3.5) -> list[bool]:
+    """Label the blocks of one page.
+
+    Different labels cost ``adjacency`` for blocks that follow each other, and ``proximity`` for
+    blocks that follow each other under one element.
+    """
     score = describe(blocks) @ weights
     marked = max((b.article for b in blocks if not b.outside and not b.doubted), default=0)
     last_under: dict[int, int] = {}
     near: list[dict[int, float]] = [{} for _ in blocks]
     costs = []
     for i, b in enumerate(blocks):
-        for j, price in ((i - 1, smoothness), (last_under.get(b.parent, -1), smoothness)):
+        for j, price in ((i - 1, adjacency), (last_under.get(b.parent, -1), proximity)):
             if j >= 0 and (blocks[j].outside, blocks[j].doubted, blocks[j].article) == (b.outside, b.doubted, b.article):
                 near[i][j] = near[j][i] = near[i].get(j, 0.0) + price
         last_under[b.parent] = i
-        # What an element says outright outweighs the classifier and all neighbours; a hint does not.
-        said = 0.0 if not marked else (1000.0 if marked == 2 else HINT) * (1 if b.article == marked else -1)
+        # Menus and the like are never content; of an article, markup, words and neighbours decide.
+        said = 0.0 if not marked else (MARK if marked == 2 else HINT) * (1 if b.article == marked else -1)
         if b.doubted:
             said = min(said, 0.0) - HINT
         costs.append(float(score[i]) + (-1000.0 if b.outside else said))

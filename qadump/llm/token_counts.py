@@ -82,6 +82,7 @@ def count_tokens(documents: DataFrame, model_file: str) -> DataFrame:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces_of, known = piece_counter(model_file), {}
+        blank = pieces_of(SPACE)
         for batch in batches:
             counts = []
             for text in batch.column(1):
@@ -95,7 +96,7 @@ def count_tokens(documents: DataFrame, model_file: str) -> DataFrame:
                         n = known[w] = pieces_of(SPACE + w)
                     total += n * times
                 if text[:1] in (" ", SPACE):
-                    total -= known[""]  # the space that begins the text is not doubled
+                    total -= blank  # the space that begins the text is not doubled
                 counts.append(total)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])
 

@@ -64,12 +64,13 @@ class WaveletMatrix:
                    np.frombuffer(ones, "<u4").reshape(n_planes, -1).astype(np.int64))
 
     def values(self) -> np.ndarray:
-        """All values in order."""
-        values, order = np.zeros(self.n, np.uint32), np.arange(self.n)
-        for plane in self.planes:
-            bits = np.unpackbits(plane, count=self.n).astype(bool)
-            values[order] = values[order] * 2 + bits
-            order = np.concatenate([order[~bits], order[bits]])
+        """All values in order: from the last plane to the first, each sorting is undone."""
+        values = np.zeros(self.n, np.uint32)
+        for digit, (plane, zeros) in enumerate(zip(self.planes[::-1], self.zeros[::-1])):
+            one = np.unpackbits(plane, count=self.n).astype(bool)
+            before = np.empty_like(values)
+            before[~one], before[one] = values[:zeros], values[zeros:] | np.uint32(1 << digit)
+            values = before
         return values
 
     def _ones_before(self, plane: int, place: np.ndarray) -> np.ndarray:
