@@ -22,7 +22,7 @@ from qadump.operators.staging import staged
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that no quality rule rejects."""
+    """Documents that no quality rule rejects; NULL and empty texts are rejected, repeated rows judged alike."""
     return judge_documents(docs, text_table(spark, folder, "labels")).where("kept").select("row.*")
 
 
@@ -40,9 +40,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that contain no item of the benchmark."""
-    leaks = find_benchmark_items(docs, text_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Documents that contain no item of the benchmark, each row judged by its own text.
+
+    NULL and empty texts contain none, and rows that repeat others share their fate.
+    """
+    leaks = find_benchmark_items(docs, text_table(spark, folder, "benchmark")).select("row_key").distinct()
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
+    return keyed.join(leaks, "row_key", "left_anti").select("row.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,7 +55,10 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pieces of the documents, placed in sequences of 1,024 tokens."""
+    """Pieces of the documents, placed in sequences of 1,024 tokens.
+
+    A NULL or empty text is one piece of one token, and repeated rows are packed each time.
+    """
     return pack_documents(docs.select("doc_id", "text"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
