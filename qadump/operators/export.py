@@ -62,8 +62,10 @@ def _publish(spark: SparkSession, tmp: str, out_dir: str, name: str, suffix: str
             files.create_empty(spark, target)
         elif len(parts) == 1:
             files.replace(spark, parts[min(parts)], target)
-        else:
+        elif files.can_concat(spark, out_dir):
             files.concat(spark, [parts[k] for k in sorted(parts)], target)
+        else:
+            files.join(spark, [parts[k] for k in sorted(parts)], target)
         return [target]
     total = num_shards if num_shards > 1 else max(len(parts), 1)
     order = sorted(parts) if num_shards <= 0 else list(range(total))
@@ -99,9 +101,9 @@ def write_text_export(df: DataFrame, out_dir: str, name: str, suffix: str,
     if len(text_col) != 1:
         raise ValueError(f"expected one text column besides line_no, got {df.columns}")
     files.mkdirs(spark, out_dir)
-    # One file from many writers: where the store joins files without copying, write in
-    # parallel and concatenate (text lines and bzip2 streams both stay valid when joined).
-    parallel_single = num_shards == 1 and reshard and files.can_concat(spark, out_dir)
+    # One file from many writers: all tasks encode and compress their own rows, and the finished
+    # parts are put together (text lines and bzip2 streams both stay valid when joined).
+    parallel_single = num_shards == 1 and reshard and (files.can_concat(spark, out_dir) or files.can_join(out_dir))
     if parallel_single:
         data = df.select(F.col(text_col[0]).alias("value"))
     else:

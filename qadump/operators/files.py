@@ -7,9 +7,13 @@ of the target path, so they work on any store Spark can write to.
 
 from __future__ import annotations
 
+import hashlib
 import re
+from collections.abc import Iterator
+from urllib.parse import quote, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 
 _PART = re.compile(r"^part-(\d+)")
 
@@ -65,7 +69,12 @@ def replace(spark: SparkSession, src: str, dst: str) -> None:
     """Move ``src`` to ``dst``, atomically replacing a file already at ``dst``."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    dst_path = jvm.org.apache.hadoop.fs.Path(dst)
+    fs, dst_path = _fs(spark, dst)
+    if jvm.org.apache.hadoop.fs.FileSystem.getLocal(conf).getUri().equals(fs.getUri()):
+        # The local file system keeps checksums beside the files, and only this call brings them along.
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(src), dst_path):
+            raise OSError(f"cannot move {src} to {dst}")
+        return
     fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst_path.toUri(), conf)
     opts = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
@@ -119,3 +128,80 @@ def concat(spark: SparkSession, parts: list[str], target: str) -> None:
             rest[i] = jvm.org.apache.hadoop.fs.Path(p)
         fs.concat(first, rest)
     replace(spark, parts[0], target)
+
+
+#: Bytes that are copied or hashed at once.
+_CHUNK = 1 << 20
+
+
+def _open_store(path: str):
+    """``file system, path`` of a file, for a Python worker; ValueError if pyarrow doesn't know the store."""
+    from pyarrow import fs
+
+    if path.startswith("s3a://"):
+        path = "s3" + path[3:]
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + path[5:].lstrip("/")
+    if not urlsplit(path).scheme:
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(quote(path, safe=":/%"))
+
+
+def can_join(path: str) -> bool:
+    """True when tasks can read and write the store of ``path`` byte by byte."""
+    try:
+        _open_store(path)
+    except (ValueError, OSError, NotImplementedError):
+        return False
+    return True
+
+
+def join(spark: SparkSession, parts: list[str], target: str) -> None:
+    """Copy the bytes of ``parts``, in order, into one file that then takes the place of ``target``.
+
+    One task copies finished bytes in small pieces; nothing is encoded, and nothing passes
+    through the driver.  The parts stay.
+    """
+    folder = parts[0].rsplit("/", 1)[0]
+
+    def copy(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        for batch in batches:
+            for names in batch.column(0).to_pylist():
+                # A repeated attempt writes a file of its own.
+                joined = f"{folder}/joined-{TaskContext.get().taskAttemptId()}"
+                store, path = _open_store(joined)
+                with store.open_output_stream(path, compression=None) as out:
+                    for name in names:
+                        with store.open_input_stream(_open_store(name)[1], compression=None) as part:
+                            while data := part.read(_CHUNK):
+                                out.write(data)
+                yield pa.RecordBatch.from_arrays([pa.array([joined])], ["joined"])
+
+    joined = spark.createDataFrame([(parts,)], "parts array<string>").coalesce(1).mapInArrow(copy, "joined string").first()
+    replace(spark, joined.joined, target)
+
+
+def measure_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``file, bytes, md5`` of each file as it lies there: its name, size and MD5 checksum in hex.
+
+    Each file is read by one task, a piece at a time.
+    """
+    def measure(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        for batch in batches:
+            for name in batch.column(0).to_pylist():
+                store, path = _open_store(name)
+                size, digest = 0, hashlib.md5(usedforsecurity=False)
+                with store.open_input_stream(path, compression=None) as data:
+                    while piece := data.read(_CHUNK):
+                        size += len(piece)
+                        digest.update(piece)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([name.rsplit("/", 1)[-1]]), pa.array([size], pa.int64()), pa.array([digest.hexdigest()])],
+                    ["file", "bytes", "md5"])
+
+    rows = spark.createDataFrame([(p,) for p in paths], "path string")
+    return rows.repartition(max(1, len(paths)), "path").mapInArrow(measure, "file string, bytes bigint, md5 string")

@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 
 from qadump.analytics.oracle_sql import ROW_LINE, TYPED_VOTES
 from qadump.operators.parse import attribute_rows, declared_strings, filter_row_lines, parse_rows
-from qadump.operators.validate import (
-    INVALID_VALUE, MISSING_REQUIRED, UNKNOWN_FIELD, apply_schema, check_lines, fault_rows,
-)
-from qadump.schemas import BADGES, COMMENTS, DUMP_TABLES, VOTES
+from qadump.operators.validate import INVALID_VALUE, apply_schema, check_lines, fault_rows
+from qadump.schemas import BADGES, COMMENTS, DUMP_TABLES, VOTES, TableSchema
 from qadump.sources.dump import Dump
 from qadump.sources.jsonl import check_jsonl_lines, jsonl_fault_rows
 
@@ -62,16 +60,31 @@ def load_error_report(spark: SparkSession, dump_dir: str) -> DataFrame:
     return _faults(spark, dump_dir).select("table", "line_no", "reason", "field", "message")
 
 
+def _missing(lines: DataFrame, schema: TableSchema) -> DataFrame:
+    required = F.array(*map(F.lit, schema.required))
+    return parse_rows(lines).where("well_formed").select(
+        F.lit(schema.name).alias("table"), "line_no", F.explode(F.array_except(required, "names")).alias("field"))
+
+
 def missing_required(spark: SparkSession, dump_dir: str) -> DataFrame:
-    """``table, line_no, field`` for each absent required attribute of a well-formed line."""
-    return _faults(spark, dump_dir).where(F.col("reason") == MISSING_REQUIRED).select(
-        "table", "line_no", "field")
+    """``table, line_no, field`` for each absent required attribute of a well-formed line.
+
+    Only names are compared; no value is converted.
+    """
+    return _per_table(spark, dump_dir, _missing)
+
+
+def _undeclared(lines: DataFrame, schema: TableSchema) -> DataFrame:
+    declared = F.array(*map(F.lit, schema.names))
+    rows = parse_rows(lines).where("well_formed").select(
+        "line_no", "names", "values", F.explode(F.array_except("names", declared)).alias("field"))
+    return rows.select(F.lit(schema.name).alias("table"), "line_no", "field",
+                       F.get("values", F.array_position("names", F.col("field")) - 1).alias("value"))
 
 
 def unknown_fields(spark: SparkSession, dump_dir: str) -> DataFrame:
     """``table, line_no, field, value`` for each undeclared attribute of a well-formed line."""
-    return _faults(spark, dump_dir).where(F.col("reason") == UNKNOWN_FIELD).select(
-        "table", "line_no", "field", "value")
+    return _per_table(spark, dump_dir, _undeclared)
 
 
 def invalid_values(spark: SparkSession, dump_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from qadump.operators.table import ensure_database, is_empty, row_count, write_t
 from qadump.operators.parse import declared_strings
 from qadump.operators.staging import staged
 from qadump.operators.validate import check_lines, typed_columns
-from qadump.schemas import DUMP_TABLES, LOOKUP_SCHEMA, LOOKUPS, lookup_table, table_schema
+from qadump.schemas import DUMP_TABLES, LOOKUP_SCHEMA, LOOKUPS, TableSchema, lookup_table, table_schema
 from qadump.session import scratch_dir
 from qadump.sources.dump import Dump
 from qadump.sources.jsonl import check_jsonl_lines, jsonl_fault_rows, jsonl_typed_rows
@@ -82,7 +82,7 @@ class TableLoad:
     exported: int
 
 
-def stage_checked(lines: DataFrame, table: str, stage_path: str) -> tuple[DataFrame, Observation]:
+def stage_checked(lines: DataFrame, schema: TableSchema, stage_path: str) -> tuple[DataFrame, Observation]:
     """Parse and validate once and write the result to ``stage_path``; also counts all lines.
 
     The stage is a Parquet table in the cluster's shared checkpoint folder: both outputs and
@@ -91,8 +91,7 @@ def stage_checked(lines: DataFrame, table: str, stage_path: str) -> tuple[DataFr
     ``line`` of faulty lines only, ``names``, ``values``, ``faults``) and an
     observation holding ``lines`` and ``row_lines``.
     """
-    schema = table_schema(table)
-    obs = Observation(f"lines_{table}")
+    obs = Observation(f"lines_{schema.name}")
     counted = lines.observe(obs, F.count(F.lit(1)).alias("lines"),
                             F.count(F.when(is_row_line(F.col("line")), 1)).alias("row_lines"))
     checked = check_lines(counted, schema)
@@ -103,14 +102,13 @@ def stage_checked(lines: DataFrame, table: str, stage_path: str) -> tuple[DataFr
     return lines.sparkSession.read.parquet(stage_path), obs
 
 
-def _load_staged(staged: DataFrame, table: str, target: Target, lines: int, row_lines: int,
+def _load_staged(staged: DataFrame, schema: TableSchema, target: Target, lines: int, row_lines: int,
                  allow_faults: bool = False, num_shards: int = 1) -> TableLoad:
     """Validate the staged rows and write export and typed table if allowed.
 
     With ``allow_faults`` the fault-free rows are written even when other lines have faults.
     """
-    spark = staged.sparkSession
-    schema = table_schema(table)
+    spark, table = staged.sparkSession, schema.name
     faults = staged.agg(F.coalesce(F.sum(F.size("faults")), F.lit(0))).first()[0]
     clean = staged.where(F.size("faults") == 0)
     if faults > 0 and not allow_faults:
@@ -136,11 +134,17 @@ def _load_staged(staged: DataFrame, table: str, target: Target, lines: int, row_
 def load_table(spark: SparkSession, dump: Dump, table: str, target: Target,
                num_shards: int = 1) -> TableLoad:
     """Load one dump table (see module docs); returns its load summary."""
-    stage = scratch_dir(spark, f"stage-{table}")
+    return load_lines(spark, dump.lines(table), table_schema(table), target, num_shards)
+
+
+def load_lines(spark: SparkSession, lines: DataFrame, schema: TableSchema, target: Target,
+               num_shards: int = 1) -> TableLoad:
+    """Load the lines of a dump file under any ``schema``, which names the table and its columns."""
+    stage = scratch_dir(spark, f"stage-{schema.name}")
     try:
-        staged, obs = stage_checked(dump.lines(table), table, stage)
+        staged, obs = stage_checked(lines, schema, stage)
         counts = obs.get
-        return _load_staged(staged, table, target, int(counts["lines"]), int(counts["row_lines"]),
+        return _load_staged(staged, schema, target, int(counts["lines"]), int(counts["row_lines"]),
                             num_shards=num_shards)
     finally:
         files.remove_own_folder(spark, stage)
@@ -292,14 +296,14 @@ def ingest_with_quarantine(spark: SparkSession, dump_dir: str, table: str, outpu
             raise DumpLoadError(f"{full} already has rows; nothing written")
     stage = scratch_dir(spark, f"stage-{table}")
     try:
-        staged, obs = stage_checked(Dump(spark, dump_dir).lines(table), table, stage)
+        staged, obs = stage_checked(Dump(spark, dump_dir).lines(table), table_schema(table), stage)
         counts = obs.get
         quarantine = staged.where(F.size("faults") > 0).select(
             F.lit(table).alias("table"), "line_no", "line",
             F.array_sort(F.array_distinct(F.transform("faults", lambda f: f["reason"]))).alias("reasons"))
         q_name = target.table_name(f"{table}_quarantine")
         write_table_if_empty(quarantine, q_name, target.table_path(f"{table}_quarantine"))
-        _load_staged(staged, table, target, int(counts["lines"]), int(counts["row_lines"]),
+        _load_staged(staged, table_schema(table), target, int(counts["lines"]), int(counts["row_lines"]),
                      allow_faults=True)
     finally:
         files.remove_own_folder(spark, stage)

@@ -9,10 +9,12 @@ trip end to end; the underlying jobs in :mod:`qadump.plans.ingest` and
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,16 +24,20 @@ from qadump.operators import files
 from qadump.operators.export import (
     count_exported_records, export_json_array, export_jsonl, json_records,
 )
+from qadump.operators.staging import staged
 from qadump.operators.table import ensure_database, write_table_if_empty
 from qadump.operators.validate import check_lines, typed_rows
 from qadump.plans import ingest
-from qadump.schemas import COMMENTS, DUMP_TABLES, LOOKUPS, VOTES, table_schema
+from qadump.schemas import COMMENTS, DUMP_TABLES, LOOKUPS, VOTES, TableSchema, schema_from_descriptor, table_schema
 from qadump.session import scratch_dir
 from qadump.sources.dump import Dump
 from qadump.sources.jsonl import check_jsonl_lines, jsonl_typed_rows
 
 log = logging.getLogger(__name__)
 
+#: Descriptors of releases that differ from the declared schemas.
+DESCRIPTORS = Path(__file__).parent.parent / "descriptors"
+
 # Reference statements of the typed loads of the two files without faults or encodings.
 LOADED_VOTES_SQL = f"SELECT Id, PostId, VoteTypeId, UserId, CreationDate, BountyAmount FROM ({TYPED_VOTES})"
 LOADED_POST_LINKS_SQL = (
@@ -46,8 +52,8 @@ def new_dataset(spark: SparkSession, purpose: str) -> tuple[str, str]:
     return out, database
 
 
-def load_dump_table(spark: SparkSession, dump_dir: str, table: str) -> DataFrame:
-    """Load one dump table into a new dataset; return its typed rows.
+def load_dump_table(spark: SparkSession, dump_dir: str, table: str, schema: TableSchema | None = None) -> DataFrame:
+    """Load one dump table, under its own ``schema`` or another, into a new dataset; return its typed rows.
 
     When the file is fault-free, the returned rows are read back from the written table.
     When it has faults, nothing is written, the failure is logged, and the typed rows of the
@@ -55,12 +61,25 @@ def load_dump_table(spark: SparkSession, dump_dir: str, table: str) -> DataFrame
     """
     out, database = new_dataset(spark, f"load-{table.lower()}")
     target = ingest.Target(out, database)
-    result = ingest.load_table(spark, Dump(spark, dump_dir), table, target)
+    schema = schema or table_schema(table)
+    lines = Dump(spark, dump_dir).lines(table)
+    result = ingest.load_lines(spark, lines, schema, target)
     if result.status == ingest.LOADED:
         return spark.table(target.table_name(table))
     log.warning("load of %s refused (%s, %d faults); nothing written", table, result.status, result.faults)
-    return typed_rows(check_lines(Dump(spark, dump_dir).lines(table), table_schema(table)),
-                      table_schema(table))
+    return typed_rows(check_lines(lines, schema), schema)
+
+
+def load_released_users(spark: SparkSession, dump_dir: str, descriptor_file: str | None = None) -> DataFrame:
+    """Typed Users table under the columns that a descriptor file gives.
+
+    The file is a JSON list of ``{"name", "type", "mode"}``.  Without one, the descriptor of the
+    latest release is taken (``qadump/descriptors/Users.json``), which has a column more than the
+    declared schema.
+    """
+    with open(descriptor_file or DESCRIPTORS / "Users.json", encoding="utf-8") as file:
+        schema = schema_from_descriptor("Users", json.load(file))
+    return load_dump_table(spark, dump_dir, "Users", schema)
 
 
 def load_badges(spark: SparkSession, dump_dir: str) -> DataFrame:
@@ -103,10 +122,16 @@ def load_votes(spark: SparkSession, dump_dir: str) -> DataFrame:
     return load_dump_table(spark, dump_dir, "Votes")
 
 
-def ingest_one_table(spark: SparkSession, dump_dir: str, table: str = "Votes") -> DataFrame:
-    """Load summary of one table loaded into a new dataset."""
+def ingest_each_table(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """Load summaries of the eight tables, each loaded on its own into a new dataset.
+
+    A refused table doesn't stop the others, so the loads are submitted together.
+    """
     out, database = new_dataset(spark, "ingest-table")
-    return ingest.ingest_table(spark, dump_dir, table, out, database)
+    dump, target = Dump(spark, dump_dir), ingest.Target(out, database)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        loads = list(pool.map(lambda t: ingest.load_table(spark, dump, t.name, target), DUMP_TABLES))
+    return ingest.summary_frame(spark, loads)
 
 
 def ingest_whole_dump(spark: SparkSession, dump_dir: str) -> DataFrame:
@@ -121,10 +146,13 @@ def resume_whole_dump(spark: SparkSession, dump_dir: str) -> DataFrame:
     return ingest.resume_ingest_dump(spark, dump_dir, out, database)
 
 
-def quarantine_ingest(spark: SparkSession, dump_dir: str, table: str = "Posts") -> DataFrame:
-    """Quarantined lines of one table loaded into a new dataset with fault-free rows only."""
+def quarantine_ingest(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """Quarantined lines of all eight tables, whose fault-free rows are loaded into a new dataset."""
     out, database = new_dataset(spark, "quarantine")
-    return ingest.ingest_with_quarantine(spark, dump_dir, table, out, database)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        frames = list(pool.map(
+            lambda t: ingest.ingest_with_quarantine(spark, dump_dir, t.name, out, database), DUMP_TABLES))
+    return reduce(DataFrame.unionByName, frames)
 
 
 def load_comments_jsonl(spark: SparkSession, dump_dir: str) -> DataFrame:
@@ -148,21 +176,20 @@ def _export_bzip2_table(spark: SparkSession, dump: Dump, t, out: str) -> tuple[l
     stage = f"{out}/_stage-{t.name}"
     try:
         checked.select("line_no", "names", "values", "faults").write.parquet(stage)
-        staged = spark.read.parquet(stage)
-        if not staged.where(F.size("faults") > 0).isEmpty():
+        rows = spark.read.parquet(stage)
+        if not rows.where(F.size("faults") > 0).isEmpty():
             return [], (f"{t.name}.jsonl.bz2", None)
-        return export_jsonl(json_records(staged), out, t.name, num_shards=1, compression="bzip2"), None
+        return export_jsonl(json_records(rows), out, t.name, num_shards=1, compression="bzip2"), None
     finally:
         files.remove_own_folder(spark, stage)
 
 
-def export_dump_bzip2(spark: SparkSession, dump_dir: str) -> DataFrame:
-    """``file, records``: one ``<Table>.jsonl.bz2`` per clean table and lookup.
+def publish_bzip2(spark: SparkSession, dump_dir: str, out: str) -> tuple[list[str], list[tuple]]:
+    """Write one ``<Table>.jsonl.bz2`` per clean table and lookup to the folder ``out``.
 
-    A table whose file has any fault is not exported and gets NULL records.  The tables are
-    independent jobs, submitted together so the cluster compresses several files at once.
+    Returns the files' paths, and ``(name, None)`` for each table that has faults and therefore no
+    file.  The tables are independent jobs, submitted together so that all tasks have work.
     """
-    out = scratch_dir(spark, "export-bz2")
     dump = Dump(spark, dump_dir)
     with ThreadPoolExecutor(max_workers=4) as pool:
         results = list(pool.map(lambda t: _export_bzip2_table(spark, dump, t, out), DUMP_TABLES))
@@ -171,9 +198,26 @@ def export_dump_bzip2(spark: SparkSession, dump_dir: str) -> DataFrame:
     for name in LOOKUPS:
         written += export_jsonl(ingest.lookup_json(spark, name), out, name, num_shards=1,
                                 compression="bzip2")
-    counted = count_exported_records(spark, written, "jsonl")
-    skipped = spark.createDataFrame(rows, "file string, records bigint")
-    return counted.unionByName(skipped)
+    return written, rows
+
+
+def export_dump_bzip2(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """``file, records``: the compressed exports of all tables and lookups, in a new folder.
+
+    A table whose file has any fault is not exported and gets NULL records.
+    """
+    written, refused = publish_bzip2(spark, dump_dir, scratch_dir(spark, "export-bz2"))
+    skipped = spark.createDataFrame(refused, "file string, records bigint")
+    return count_exported_records(spark, written, "jsonl").unionByName(skipped)
+
+
+def export_manifest(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """``file, records, bytes, md5`` of each compressed export, published in a new folder.
+
+    Everything is read back from the finished files, so that a copy of them can be verified.
+    """
+    written, _ = publish_bzip2(spark, dump_dir, scratch_dir(spark, "published"))
+    return count_exported_records(spark, written, "jsonl").join(files.measure_files(spark, written), "file")
 
 
 def write_votes_if_empty(spark: SparkSession, dump_dir: str) -> DataFrame:
@@ -203,10 +247,11 @@ def export_votes_json_array(spark: SparkSession, dump_dir: str) -> DataFrame:
     return count_exported_records(spark, paths, "json")
 
 
-def export_votes_sharded(spark: SparkSession, dump_dir: str, shards: int = 4) -> DataFrame:
-    """Write Votes as ``shards`` JSON Lines files and return ``file, records``."""
+def export_votes_sharded(spark: SparkSession, dump_dir: str, shard_counts: tuple[int, ...] = (1, 4)) -> DataFrame:
+    """Write Votes once for each number of JSON Lines files and return ``file, records`` of all files."""
     out = scratch_dir(spark, "export-sharded")
-    paths = export_jsonl(_vote_json(spark, dump_dir), out, "Votes", num_shards=shards)
+    records = staged(_vote_json(spark, dump_dir), "votes")
+    paths = [path for shards in shard_counts for path in export_jsonl(records, out, "Votes", num_shards=shards)]
     return count_exported_records(spark, paths, "jsonl")
 
 

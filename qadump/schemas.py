@@ -173,6 +173,23 @@ LOOKUPS = {"PostType": POST_TYPES, "PostHistoryType": POST_HISTORY_TYPES, "VoteT
 LOOKUP_SCHEMA = TableSchema("Lookup", LOOKUP_COLUMNS, "")
 
 
+def schema_from_descriptor(name: str, descriptor: list[dict]) -> TableSchema:
+    """The schema of table ``name`` from a list of ``{"name", "type", "mode"}``, in order of the columns.
+
+    ``type`` is INTEGER, STRING, DATETIME or BOOLEAN; ``mode`` is REQUIRED or NULLABLE, and
+    NULLABLE if it is left out.
+    """
+    columns = []
+    for entry in descriptor:
+        mode = entry.get("mode", "NULLABLE")
+        if entry["type"] not in SPARK_TYPES or mode not in ("REQUIRED", "NULLABLE"):
+            raise ValueError(f"{name}.{entry['name']}: unknown type {entry['type']!r} or mode {mode!r}")
+        columns.append(Column(entry["name"], entry["type"], mode == "REQUIRED"))
+    if len({c.name for c in columns}) < len(columns) or not columns:
+        raise ValueError(f"{name}: a descriptor needs columns, each with its own name")
+    return TableSchema(name, tuple(columns), name.lower())
+
+
 def table_schema(name: str) -> TableSchema:
     """Schema of a dump table by its name (``Badges`` ... ``Votes``)."""
     try:
