@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 from urllib.parse import quote, urlsplit
 
@@ -69,12 +70,7 @@ def replace(spark: SparkSession, src: str, dst: str) -> None:
     """Move ``src`` to ``dst``, atomically replacing a file already at ``dst``."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    fs, dst_path = _fs(spark, dst)
-    if jvm.org.apache.hadoop.fs.FileSystem.getLocal(conf).getUri().equals(fs.getUri()):
-        # The local file system keeps checksums beside the files, and only this call brings them along.
-        if not fs.rename(jvm.org.apache.hadoop.fs.Path(src), dst_path):
-            raise OSError(f"cannot move {src} to {dst}")
-        return
+    dst_path = jvm.org.apache.hadoop.fs.Path(dst)
     fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst_path.toUri(), conf)
     opts = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
@@ -132,6 +128,8 @@ def concat(spark: SparkSession, parts: list[str], target: str) -> None:
 
 #: Bytes that are copied or hashed at once.
 _CHUNK = 1 << 20
+#: How checksum files on local disks begin, and how many bytes each of their checksums stands for.
+_SUMS_HEADER, _SUMMED = b"crc\0\0\0\x02\0", 512
 
 
 def _open_store(path: str):
@@ -156,6 +154,10 @@ def can_join(path: str) -> bool:
     return True
 
 
+def _sum(data: bytes) -> bytes:
+    return zlib.crc32(data).to_bytes(4, "big")
+
+
 def join(spark: SparkSession, parts: list[str], target: str) -> None:
     """Copy the bytes of ``parts``, in order, into one file that then takes the place of ``target``.
 
@@ -172,11 +174,22 @@ def join(spark: SparkSession, parts: list[str], target: str) -> None:
                 # A repeated attempt writes a file of its own.
                 joined = f"{folder}/joined-{TaskContext.get().taskAttemptId()}"
                 store, path = _open_store(joined)
+                # Spark reads local files only with the checksums beside them, where there are any.
+                sums, rest = [_SUMS_HEADER], b""
                 with store.open_output_stream(path, compression=None) as out:
                     for name in names:
                         with store.open_input_stream(_open_store(name)[1], compression=None) as part:
                             while data := part.read(_CHUNK):
                                 out.write(data)
+                                if store.type_name == "local":
+                                    rest += data
+                                    whole = len(rest) // _SUMMED * _SUMMED
+                                    sums += [_sum(rest[i:i + _SUMMED]) for i in range(0, whole, _SUMMED)]
+                                    rest = rest[whole:]
+                if store.type_name == "local":
+                    head, tail = path.rsplit("/", 1)
+                    with store.open_output_stream(f"{head}/.{tail}.crc", compression=None) as out:
+                        out.write(b"".join(sums + [_sum(rest)] * bool(rest)))
                 yield pa.RecordBatch.from_arrays([pa.array([joined])], ["joined"])
 
     joined = spark.createDataFrame([(parts,)], "parts array<string>").coalesce(1).mapInArrow(copy, "joined string").first()

@@ -15,11 +15,17 @@ files), so every job below works on either.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+from urllib.parse import urlsplit
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qadump.schemas import TableSchema, table_schema
 
+BYTE_ORDER_MARK = "\ufeff"
 XML_SUFFIXES = (".xml", ".xml.bz2", ".xml.gz")
 
 
@@ -39,17 +45,63 @@ def scan_dump_lines(spark: SparkSession, paths: str | list[str], strict: bool =
 
     Lines end only at LF; a CR before it stays at the end of its line and a lone CR does not
     split.  ``.gz`` and ``.bz2`` files are decompressed while read.  ``line_no`` is a unique,
-    increasing position id within a read (not a dense counter).  A line of invalid UTF-8 is an
-    error, or kept as it is if ``strict`` is false.
+    increasing position id within a read (not a dense counter).
+
+    A ``strict`` scan gives every character: a byte-order mark at the start of an uncompressed file
+    stays in its first line, and a line of invalid UTF-8 is an error.  Otherwise such a mark is
+    dropped, as compressed files lose it in any case, and invalid lines are kept as they are.
     """
     if isinstance(paths, str):
         paths = [paths]
-    df = spark.read.option("lineSep", "\n").text(paths)
-    return df.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.monotonically_increasing_id().alias("line_no"),
-        (F.validate_utf8("value") if strict else F.col("value")).alias("line"),
-    )
+    df = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
+    if not strict:
+        return df.drop("start")
+    marked = {_place(uri) for uri in df.inputFiles() if _begins_with_mark(spark, uri)}
+    if marked:
+        df = df.mapInArrow(partial(_restore_marks, marked=marked), df.schema)
+    return df.select("file", "line_no", F.validate_utf8("line").alias("line"))
+
+
+def _place(uri: str) -> tuple[str, str, str]:
+    """Scheme, host and path of a file; local addresses are written with one slash or with three."""
+    return urlsplit(uri)[:3]
+
+
+def _begins_with_mark(spark: SparkSession, uri: str) -> bool:
+    """Whether a plain file starts with a UTF-8 byte-order mark."""
+    if uri.endswith((".gz", ".bz2")):
+        return False
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(spark.sparkContext._jvm.java.net.URI(uri))
+    stream = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(jpath)
+    try:
+        return [stream.read() for _ in range(3)] == list(BYTE_ORDER_MARK.encode())
+    finally:
+        stream.close()
+
+
+def _restore_marks(batches: Iterator[pa.RecordBatch], marked: set[tuple[str, str, str]]) -> Iterator[pa.RecordBatch]:
+    """Put the byte-order mark, which the reader drops, back before the first line of the ``marked`` files.
+
+    A task reads pieces of files one after the other, so the first line of a file is where its
+    first piece begins.
+    """
+    import pyarrow.compute as pc
+
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        files, starts = batch.column(0), batch.column(1)
+        new = pa.concat_arrays([
+            pa.array([(files[0].as_py(), starts[0].as_py()) != last]),
+            pc.or_(pc.not_equal(files[1:], files[:-1]), pc.not_equal(starts[1:], starts[:-1]))])
+        last = files[-1].as_py(), starts[-1].as_py()
+        with_mark = pa.array([f for f in files.unique().to_pylist() if _place(f) in marked], pa.string())
+        first = pc.and_(pc.and_(new, pc.equal(starts, 0)), pc.is_in(files, with_mark))
+        line = pc.if_else(first, pc.binary_join_element_wise(BYTE_ORDER_MARK, batch.column(3), ""), batch.column(3))
+        yield pa.RecordBatch.from_arrays([files, starts, batch.column(2), line], batch.schema.names)
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
