@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from qadump.llm.tables import text_table
 
 #: Every known sentence has one of these, in lower case and wherever its lines are wrapped.
-KEYWORDS = r"licen|permission|redistribut|provided|endorse|copyright|domain|spdx|creative|attribution|gpl|cc0|cc[\W_]+by"
+KEYWORDS = r"licen|permission|redistribut|provided|endorse|copyright|domain|spdx|creative|attribution|gpl|\bmpl\b|cc0|cc[\W_]+by"
 
 #: An SPDX line is a sentence of its own.
 _SPDX_LINE = r"spdx[\W_]+licen[cs]e[\W_]+identifier[\W_]*[^\n]*"
+#: How else a version is written outside SPDX lines: "v2", "v. 2.0", "ver 2", "GPLv2" and "GPL-2.0".
+_VERSION = r"(?:\b|(?<=gpl))v(?:er(?:sion)?)?[.\s]*(?=\d)|(?<=\b[al]?gpl|\bmpl)-(?=\d)"
 #: An SPDX line may join several licences.
 _SPDX = r"spdx licen[cs]e identifier (?:[\w.]+ )*?"
 
@@ -28,7 +30,7 @@ def _gpl(name: str, version: str) -> str:
 
 
 #: Known sentences: identifier, and a pattern for the sentence in lower case, where everything
-#: but letters, digits and dots is one space.  A sentence has the identifiers of all that are found.
+#: but letters, digits and dots is one space and versions are "version 2".  A sentence has the identifiers of all that are found.
 SENTENCES = {
     "SPDX_MIT": _SPDX + r"mit\b",
     "SPDX_APACHE2": _SPDX + r"apache 2.0",
@@ -36,6 +38,10 @@ SENTENCES = {
     "SPDX_GPL3": _SPDX + r"gpl 3.0",
     "SPDX_BSD2": _SPDX + r"bsd 2 clause",
     "SPDX_BSD3": _SPDX + r"bsd 3 clause",
+    "SPDX_ISC": _SPDX + r"isc\b",
+    "SPDX_MPL2": _SPDX + r"mpl 2.0",
+    "SPDX_EPL2": _SPDX + r"epl 2.0",
+    "SPDX_UNLICENSE": _SPDX + r"unlicense\b",
     "MIT_GRANT": r"permission is hereby granted free of charge to any person obtaining a copy",
     "MIT_NOTICE": r"above copyright notice and this permission notice .*shall be included",
     "ISC_GRANT": r"permission to use copy modify and or distribute this software for any purpose",
@@ -45,15 +51,16 @@ SENTENCES = {
     "BSD_BINARY": r"redistributions in binary form must reproduce",
     "BSD_NAME": r"neither the name .* may be used to endorse or promote",
     "BSD_AS_IS": r"this software is provided by the .* as is",
-    "APACHE2_NAME": r"apache licen[cs]e (version )?2.0",
+    "APACHE2_NAME": r"apache licen[cs]e (version )?2\b|apache (version )?2(\.0)? licen[cs]e",
     "APACHE2_COMPLY": r"you may not use this file except in compliance with the licen[cs]e",
     "APACHE2_AS_IS": r"distributed under the licen[cs]e is distributed on an as is basis",
     "AGPL3_NAME": r"gnu affero general public licen[cs]e|\bagpl\b",
     "LGPL_NAME": r"gnu (lesser|library) general public licen[cs]e|\blgpl\b",
     "GPL2_NAME": _gpl(r"(?:gnu general public licen[cs]e|\bgpl)", "2"),
-    "GPL3_NAME": _gpl(r"(?:gnu general public licen[cs]e|\bgpl)", "3") + r"|\bgplv3\b",
+    "GPL3_NAME": _gpl(r"(?:gnu general public licen[cs]e|\bgpl)", "3"),
     "GPL_NAME": rf"gnu general public licen[cs]e(?!{_gpl('', '[23]')})",
-    "MPL2_NAME": r"mozilla public licen[cs]e (version |v. )?2.0",
+    "MPL2_NAME": r"mozilla public licen[cs]e (version )?2.0|\bmpl version 2",
+    "EPL2_NAME": r"eclipse public licen[cs]e (version )?2.0",
     "CC0_NAME": r"\bcc0\b|creative commons zero",
     "CC_BY_NC_ND_NAME": r"\bcc by nc nd\b|attribution noncommercial noderiv",
     "CC_BY_NC_SA_NAME": r"\bcc by nc sa\b|attribution noncommercial sharealike",
@@ -62,7 +69,9 @@ SENTENCES = {
     "CC_BY_SA_NAME": r"\bcc by sa\b|attribution sharealike",
     "CC_BY_NAME": r"\bcc by\b(?! (?:nc|nd|sa)\b)|creative commons attribution(?! (?:noncommercial|noderiv|sharealike))",
     "MIT_NAME": r"\bmit licen[cs]e",
-    "BSD_NAME_ONLY": r"\bbsd licen[cs]e",
+    "BSD2_NAME": r"\b(?:2 clause|simplified) bsd licen[cs]e|\bbsd 2 clause licen[cs]e",
+    "BSD3_NAME": r"\b(?:3 clause|new|revised|modified) bsd licen[cs]e|\bbsd 3 clause licen[cs]e",
+    "BSD_NAME_ONLY": r"(?<!clause |simplified |new |revised |modified )\bbsd licen[cs]e",
     "PUBLIC_DOMAIN": r"released into the public domain|dedicated to the public domain",
     "RIGHTS_RESERVED": r"copyright .*all rights reserved",
 }
@@ -77,16 +86,18 @@ RULES = [
     ("Apache-2.0", f"APACHE2_NAME {_ANY}APACHE2_COMPLY (?:{_ANY}APACHE2_AS_IS )?"),
     ("MIT", "(?:SPDX_MIT|MIT_NAME|MIT_GRANT) "),
     ("Apache-2.0", "(?:SPDX_APACHE2|APACHE2_NAME) "),
-    ("BSD-2-Clause", "SPDX_BSD2 "),
-    ("BSD-3-Clause", "SPDX_BSD3 "),
+    ("BSD-2-Clause", "(?:SPDX_BSD2|BSD2_NAME) "),
+    ("BSD-3-Clause", "(?:SPDX_BSD3|BSD3_NAME) "),
     ("BSD", "(?:BSD_NAME_ONLY|BSD_GRANT) "),
-    ("ISC", "ISC_GRANT "),
+    ("ISC", "(?:SPDX_ISC|ISC_GRANT) "),
     ("AGPL-3.0", "AGPL3_NAME "),
     ("LGPL", "LGPL_NAME "),
     ("GPL-2.0", "(?:SPDX_GPL2|GPL2_NAME) "),
     ("GPL-3.0", "(?:SPDX_GPL3|GPL3_NAME) "),
     ("GPL", "GPL_NAME "),
-    ("MPL-2.0", "MPL2_NAME "),
+    ("MPL-2.0", "(?:SPDX_MPL2|MPL2_NAME) "),
+    ("EPL-2.0", "(?:SPDX_EPL2|EPL2_NAME) "),
+    ("Unlicense", "SPDX_UNLICENSE "),
     ("CC0-1.0", "CC0_NAME "),
     ("CC-BY-NC-ND", "CC_BY_NC_ND_NAME "),
     ("CC-BY-NC-SA", "CC_BY_NC_SA_NAME "),
@@ -101,7 +112,8 @@ RULES = [
 
 def _identifiers(sentence: Column) -> Column:
     """The identifiers of a sentence; reserved rights count only where no licence is named."""
-    bare = F.regexp_replace(sentence, r"[^\p{L}\p{N}.]+", " ")
+    plain = F.when(sentence.startswith("spdx"), sentence).otherwise(F.regexp_replace(sentence, _VERSION, " version "))
+    bare = F.regexp_replace(plain, r"[^\p{L}\p{N}.]+", " ")
     found = F.transform(F.array(bare), lambda s: F.array_compact(F.array(
         *[F.when(s.rlike(pattern), F.lit(name)) for name, pattern in SENTENCES.items()])))
     return F.transform(found, lambda f: F.when(F.size(f) > 1, F.array_remove(f, "RIGHTS_RESERVED")).otherwise(f))[0]
@@ -112,13 +124,13 @@ def find_licenses(documents: DataFrame) -> DataFrame:
 
     ``sentences`` lists the identifiers of the document's licence sentences in order, and
     ``licenses`` the licences that the rules find in them, each once.  A sentence ends at a
-    full stop (but not that of "v. 2"), an exclamation or question mark before white space, or at an empty line, so
+    full stop (but not that of "v. 2" or "ver. 2"), an exclamation or question mark before white space, or at an empty line, so
     that wrapped lines stay together; an SPDX line is one by itself.  Both lists are empty for an empty or NULL text.  Other
     columns are ignored.
     """
     lower = F.lower(F.coalesce(F.col("text"), F.lit("")))
     apart = F.regexp_replace(lower, f"({_SPDX_LINE})", "\n\n$1\n\n")
-    sentences = F.filter(F.split(apart, r"(?<=[.!?])(?<!\bv\.)\s+|\n\s*\n"), lambda s: s.rlike(KEYWORDS))
+    sentences = F.filter(F.split(apart, r"(?<=[.!?])(?<!\bv\.|\bver\.)\s+|\n\s*\n"), lambda s: s.rlike(KEYWORDS))
     found = documents.select(F.col("doc_id").cast("long"), F.when(lower.rlike(KEYWORDS), F.flatten(
         F.transform(sentences, _identifiers))).otherwise(F.array().cast("array<string>")).alias("sentences"))
 

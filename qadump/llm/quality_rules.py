@@ -1,9 +1,11 @@
 """Quality rules whose cutoffs come from labelled documents, with a bound on false rejections.
 
-Each rule rejects documents whose score reaches a cutoff.  The cutoff of a language is taken
-only from values at which labelled good documents show, by an exact binomial bound, that the
-rule rejects at most a stated share of all good documents.  The error probability is divided
-by the number of rules and languages, so that all these statements hold together.
+Each rule rejects documents whose score reaches a cutoff.  One half of the labelled documents
+chooses each language's cutoffs and ranks its rules by their use.  The other half then tests the
+first rule, the first two together, and so on.  Rules are added as long as an exact binomial
+bound shows that all of them together reject at most a stated share of the good documents.
+Since the order is fixed before the test, only the number of languages divides the error
+probability, and the statements for all languages hold together.
 """
 
 from __future__ import annotations
@@ -15,9 +17,9 @@ from pyspark.sql.window import Window
 from qadump.llm.tables import text_table
 from qadump.operators.staging import staged
 
-#: A rule may reject this share of the good documents of a language ...
+#: All rules together may reject this share of the good documents of a language ...
 MAX_FALSE_REJECTION = 0.05
-#: ... and all cutoffs keep to that with this probability at least.
+#: ... and all languages keep to that with this probability at least.
 CONFIDENCE = 0.95
 #: Rejected junk that one rejected good document must be worth in the labels.
 JUNK_PER_GOOD = 20
@@ -92,27 +94,39 @@ def _stratum(lang: Column) -> Column:
 
 def fit_cutoffs(measured: DataFrame, labels: DataFrame, max_false_rejection: float = MAX_FALSE_REJECTION,
                 confidence: float = CONFIDENCE) -> DataFrame:
-    """``stratum, cutoffs``: per language the cutoff of each rule, NULL where a rule is not used.
+    """``stratum, cutoffs``: per language the cutoffs of the rules in use, by number of the rule.
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad documents.  A language
     with too few labelled good documents for the bound has no cutoffs.
     """
     truth = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    marked = measured.select("doc_id", "stratum", "scores").join(truth, "doc_id").select(
-        "stratum", "quality", F.posexplode("scores").alias("rule", "score"))
-    # At most 1,001 values per rule and language from here on.
-    values = marked.groupBy("stratum", "rule", "score").agg(
-        F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad"))
-    group = Window.partitionBy("stratum", "rule")
-    above = group.orderBy(F.desc("score"))
-    values = values.select("*", F.sum("good").over(group).alias("n"), F.sum("good").over(above).alias("good_out"),
-                           F.sum("bad").over(above).alias("bad_out"), F.lead("score").over(above).alias("below"))
-    tests = values.select("stratum", "rule", "n").distinct()
-    error = (1 - confidence) / F.greatest(F.count(F.lit(1)).over(Window.partitionBy(F.lit(1))), F.lit(1))
+    marked = staged(measured.select("doc_id", "stratum", "scores").join(truth, "doc_id").withColumn(
+        "held_out", F.xxhash64("doc_id") % 2 == 0), "labelled")
+
+    # At most 1,001 values per rule and language.
+    values = marked.where("not held_out").select("stratum", "quality", F.posexplode("scores").alias("rule", "score")).groupBy(
+        "stratum", "rule", "score").agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad"))
+    above = Window.partitionBy("stratum", "rule").orderBy(F.desc("score"))
+    values = values.select("*", F.sum("good").over(above).alias("good_out"), F.sum("bad").over(above).alias("bad_out"),
+                           F.lead("score").over(above).alias("below"))
+    worth = F.col("bad_out") - JUNK_PER_GOOD * F.col("good_out")
+    # The cutoff lies halfway to the next value that was seen.
+    cutoff = F.ceil((F.col("score") + F.coalesce("below", "score")) / 2).cast("int")
+    best = values.where((worth > 0) & (F.col("bad_out") >= MIN_REJECTED)).groupBy("stratum", "rule").agg(
+        F.max(F.struct(worth.alias("worth"), "score", cutoff.alias("cutoff"))).alias("best"))
+    ranked = best.groupBy("stratum").agg(F.sort_array(F.collect_list(
+        F.struct((-F.col("best.worth")).alias("order"), "rule", "best.cutoff"))).alias("ranked"))
+
+    # How many held-out good documents the first rule rejects, the first two, and so on.
+    place = F.array_position(F.transform("ranked", lambda c: F.get("scores", c["rule"]) >= c["cutoff"]), True)
+    tests = marked.where("held_out and quality = 1").join(F.broadcast(ranked), "stratum").withColumn("place", place).groupBy(
+        "stratum").agg(F.count(F.lit(1)).alias("n"), F.first("ranked").alias("ranked"), F.array(
+            *[F.count_if(F.col("place").between(1, i + 1)) for i in range(len(RULES))]).alias("good_out"))
+    error = (1 - confidence) / F.count(F.lit(1)).over(Window.partitionBy(F.lit(1)))
     odds = F.log(F.lit(max_false_rejection / (1 - max_false_rejection)))
     n = F.col("n").cast("double")
     # The largest k such that k or fewer rejections among n good documents would be less
-    # likely than the error, if the rule rejected the stated share.
+    # likely than the error, if the rules rejected the stated share.
     start = F.struct((n * F.log(F.lit(1 - max_false_rejection))).alias("term"), F.lit(0.0).alias("sum"), F.lit(-1).alias("k"))
 
     def step(state: Column, i: Column) -> Column:
@@ -120,15 +134,11 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, max_false_rejection: flo
         return F.struct((state["term"] + F.log((n - i) / (i + 1)) + odds).alias("term"), total.alias("sum"),
                         F.when(total <= F.col("error"), i).otherwise(state["k"]).alias("k"))
 
-    allowed = tests.withColumn("error", error).select(
-        "stratum", "rule", F.aggregate(F.sequence(F.lit(0), (n * max_false_rejection).cast("int")), start, step)["k"].alias("k"))
-    worth = F.col("bad_out") - JUNK_PER_GOOD * F.col("good_out")
-    usable = values.join(F.broadcast(allowed), ["stratum", "rule"]).where(F.col("good_out") <= F.col("k")).where(
-        (worth > 0) & (F.col("bad_out") >= MIN_REJECTED))
-    # The cutoff lies halfway to the next value that was seen.
-    cutoff = F.ceil((F.col("score") + F.coalesce("below", "score")) / 2).cast("int")
-    best = usable.groupBy("stratum", "rule").agg(F.max_by(cutoff, F.struct(worth, "score")).alias("cutoff"))
-    return best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+    allowed = tests.withColumn("error", error).withColumn(
+        "k", F.aggregate(F.sequence(F.lit(0), (n * max_false_rejection).cast("int")), start, step)["k"])
+    used = F.slice("ranked", F.lit(1), F.size(F.filter("good_out", lambda out: out <= F.col("k"))))
+    return allowed.select("stratum", F.map_from_entries(F.transform(
+        used, lambda c: F.struct(c["rule"], c["cutoff"]))).alias("cutoffs"))
 
 
 def judge_documents(documents: DataFrame, labels: DataFrame, keep: tuple[str, ...] = ("*",)) -> DataFrame:

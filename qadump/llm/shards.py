@@ -116,13 +116,19 @@ def shard_documents(documents: DataFrame, target_bytes: int | None = None, shard
 
     ``size`` is the text's length in UTF-8 bytes plus 1; a NULL text has no bytes.  Documents
     are described by their language and length.  There are as many shards as it takes for
-    ``target_bytes`` each, or the stated number.
+    ``target_bytes`` each, or the stated number.  Equal texts count as being in one language,
+    the first that any of them has, so that they stay together.
     """
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     rows = documents.select(
         F.col("doc_id").cast("long"), (F.octet_length(text) + F.lit(1)).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"), F.xxhash64("text").alias("alike"),
         F.when(F.length("lang") > 0, F.ascii("lang") * 256 + F.ascii(F.substring("lang", 2, 1))).alias("language"))
+    # The few texts that occur in several languages; NULL is one of them.
+    mixed = staged(rows.groupBy("alike").agg(
+        F.min("language").alias("first"), F.max("language").alias("last"), F.count("language").alias("known"),
+        F.count(F.lit(1)).alias("n")).where("first < last or 0 < known and known < n").select("alike", "first"), "mixed-texts")
+    rows = rows.join(mixed, "alike", "left").withColumn("language", F.coalesce("first", "language")).drop("first")
     if shards is None:
         shards = max(1, math.ceil((totals(rows, size=F.sum("size")).size or 0) / target_bytes))
     placed = shard_rows(rows, [F.col("language"), F.log("size")], F.col("size"), F.col("alike"), shards)
