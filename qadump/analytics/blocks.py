@@ -30,6 +30,32 @@ def post_body_blocks(spark: SparkSession, dump_dir: str) -> DataFrame:
     return body_blocks(typed_table(spark, dump_dir, "Posts"))
 
 
+def find_code_origins(posts: DataFrame) -> DataFrame:
+    """``code, PostId, first_post_id, posts``: which post had each piece of code first.
+
+    ``code`` is a code block without its white space, so indenting changes nothing; blocks of white
+    space only are left out.  A post dates from the earliest row with its Id; posts without a date
+    come last, and of equal dates the smallest Id is first.  ``posts`` counts those with the code.
+    """
+    codes = F.transform(F.filter(split_blocks(F.col("Body")), lambda b: b["kind"] == "code"),
+                        lambda b: F.translate(b["content"], " \t\r\n", ""))
+    held = staged(posts.select(F.col("Id").alias("PostId"), "CreationDate", F.array_distinct(codes).alias("codes")), "codes")
+    dates = held.groupBy("PostId").agg(F.min("CreationDate").alias("at"))
+    found = held.select("PostId", F.explode("codes").alias("code")).where("code != ''").distinct()
+    # Codes meet by their digest, and the origins are written out: code that very many posts
+    # share can be split in the join.
+    copies = staged(found.join(dates, "PostId").withColumn("digest", F.sha2("code", 256)), "code-copies")
+    origins = staged(copies.groupBy("digest").agg(
+        F.min(F.struct(F.col("at").isNull().alias("undated"), "at", "PostId")).alias("first"),
+        F.count(F.lit(1)).alias("posts")), "code-origins")
+    return copies.join(origins, "digest").select("code", "PostId", F.col("first.PostId").alias("first_post_id"), "posts")
+
+
+def code_block_origins(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """The origins of all code blocks in a dump."""
+    return find_code_origins(typed_table(spark, dump_dir, "Posts"))
+
+
 def word_pairs(content: Column) -> Column:
     """Hashes of the distinct pairs of neighbouring words; a single word counts as a pair."""
     words = F.filter(F.split(content, r"[ \t\r\n]+"), lambda w: w != "")

@@ -1,4 +1,4 @@
-"""Comparison of two releases of a table by Id."""
+"""Two releases of a table: their differences by Id, and all row versions of both."""
 
 from __future__ import annotations
 
@@ -33,8 +33,22 @@ def diff_releases(old: DataFrame, new: DataFrame, key: str = "Id") -> DataFrame:
     return per_key.select(key, status.alias("status")).where(F.col("status").isNotNull())
 
 
+def merge_releases(earlier: DataFrame, current: DataFrame) -> DataFrame:
+    """Every distinct row of either release, with ``in_earlier`` and ``in_current``.
+
+    Rows are compared whole, as in :func:`diff_releases`, so versions that share an Id are all kept.
+    """
+    tagged = earlier.withColumns({"in_earlier": F.lit(True), "in_current": F.lit(False)}).unionByName(
+        current.withColumns({"in_earlier": F.lit(False), "in_current": F.lit(True)}))
+    return tagged.groupBy(*earlier.columns).agg(F.max("in_earlier").alias("in_earlier"), F.max("in_current").alias("in_current"))
+
+
+def comment_releases(spark: SparkSession, dump_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Typed comments of the earlier release's JSON Lines export, and those of this dump."""
+    earlier = jsonl_typed_rows(check_jsonl_lines(Dump(spark, dump_dir).jsonl_lines(), COMMENTS), COMMENTS)
+    return earlier, typed_table(spark, dump_dir, "Comments")
+
+
 def comment_release_diff(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Comments added, removed or changed between the earlier JSON Lines export and this dump."""
-    old = jsonl_typed_rows(check_jsonl_lines(Dump(spark, dump_dir).jsonl_lines(), COMMENTS), COMMENTS)
-    new = typed_table(spark, dump_dir, "Comments")
-    return diff_releases(old, new)
+    return diff_releases(*comment_releases(spark, dump_dir))

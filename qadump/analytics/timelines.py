@@ -1,4 +1,4 @@
-"""Questions with all that belongs to them, in order of time."""
+"""What happened around a post in order of time: answers, comments and edits."""
 
 from __future__ import annotations
 
@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qadump.analytics.posts import ANSWER, QUESTION
-from qadump.operators.ordering import number_in_groups
+from qadump.operators.ordering import number_in_groups, running_max
 from qadump.operators.staging import staged
 from qadump.tables import typed_table
 
 KINDS = ("question", "answer", "comment")
 
+#: The history event of an edited body.
+BODY_EDIT = 5
+
 
 def _items(rows: DataFrame, kind: str, question: str) -> DataFrame:
     """Items of one kind, with their question in the column ``question``; ``_kind`` sorts them as ``KINDS`` does."""
@@ -44,3 +47,29 @@ def build_timelines(posts: DataFrame, comments: DataFrame) -> DataFrame:
 def question_timelines(spark: SparkSession, dump_dir: str) -> DataFrame:
     """The timelines of all questions in a dump."""
     return build_timelines(typed_table(spark, dump_dir, "Posts"), typed_table(spark, dump_dir, "Comments"))
+
+
+def comments_before_edits(history: DataFrame, comments: DataFrame) -> DataFrame:
+    """``PostId, edit_id, edited_at, comment_id, commented_at, seconds``: the last comment before each body edit.
+
+    Of comments made at one time, the one with the greatest Id counts.  A comment made at the
+    very time of an edit is not before it.  Edits without an earlier comment have NULL in the last
+    three columns.  Repeated edits count once, and rows without a date are left out.
+    """
+    edits = history.where((F.col("PostHistoryTypeId") == BODY_EDIT) & F.col("CreationDate").isNotNull()).select(
+        "PostId", F.col("CreationDate").alias("at"), F.col("Id").alias("edit_id")).distinct()
+    latest = comments.where(F.col("CreationDate").isNotNull()).groupBy("PostId", F.col("CreationDate").alias("at")).agg(
+        F.max("Id").alias("id"))
+    # Edits come before comments of the same time, so they don't see them.
+    events = edits.withColumn("is_comment", F.lit(False)).unionByName(latest.select(
+        "PostId", "at", F.lit(True).alias("is_comment"), F.struct("at", "id").alias("comment")), allowMissingColumns=True)
+    seen = running_max(events, ["PostId"], ["at", "is_comment", "edit_id"], "comment", "last").where("not is_comment")
+    return seen.select(
+        "PostId", "edit_id", F.col("at").alias("edited_at"), F.col("last.id").alias("comment_id"),
+        F.col("last.at").alias("commented_at"),
+        (F.expr("timestampdiff(MICROSECOND, last.at, at)") / F.lit(1e6)).alias("seconds"))
+
+
+def edits_after_comments(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """The last comment before each body edit in a dump."""
+    return comments_before_edits(typed_table(spark, dump_dir, "PostHistory"), typed_table(spark, dump_dir, "Comments"))

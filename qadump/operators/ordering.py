@@ -40,3 +40,19 @@ def number_in_groups(rows: DataFrame, keys: list[str], order: list[str], positio
         *rows.columns, (F.col("_place") + F.coalesce("_before", F.lit(0))).cast("bigint").alias(position),
         *[F.when(F.col("_place") == 1, F.col("_earlier")[c]).otherwise(F.col(name)).alias(name) for name, c in previous.items()],
         *[F.when(F.col("_ends"), F.col("_later")[c]).otherwise(F.col(name)).alias(name) for name, c in following.items()])
+
+
+def running_max(rows: DataFrame, keys: list[str], order: list[str], value: str, name: str) -> DataFrame:
+    """``rows`` with ``name``: the greatest ``value`` up to each row in its group of equal ``keys``, by ``order``.
+
+    NULL values are passed over.  Rows are divided as in :func:`number_in_groups`, so no group has
+    to fit into one task; a group that crosses a border carries the greatest value over it.
+    """
+    held = staged(rows.repartitionByRange(*keys, *order).withColumn("_piece", F.spark_partition_id()), "ordered")
+    earlier = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    # At most one row for each piece, so it can be sent to every task.
+    carried = held.groupBy(*keys, "_piece").agg(F.max(value).alias("_max")).select(
+        *keys, "_piece", F.max("_max").over(earlier).alias("_earlier")).where("_earlier is not null")
+    inside = Window.partitionBy(*keys, "_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return held.withColumn("_inside", F.max(value).over(inside)).join(
+        F.broadcast(carried), [*keys, "_piece"], "left").select(*rows.columns, F.greatest("_inside", "_earlier").alias(name))
