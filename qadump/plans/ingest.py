@@ -362,7 +362,7 @@ def load_jsonl(spark: SparkSession, lines: DataFrame, table: str, target_table:
     schema = table_schema(table) if table not in LOOKUPS else LOOKUP_SCHEMA
     checked = check_jsonl_lines(lines, schema)
     if target_table is not None:
-        checked = staged(checked, "jsonl")
+        checked = staged(checked.drop("raw"), "jsonl")
     typed = jsonl_typed_rows(checked, schema)
     if target_table is not None:
         faults = jsonl_fault_rows(checked)

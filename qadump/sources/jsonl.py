@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from qadump.functions.convert import convert, is_invalid
+from qadump.functions.convert import convert
 from qadump.operators.parse import materialize
 from qadump.operators.validate import INVALID_VALUE, MALFORMED, MISSING_REQUIRED, UNKNOWN_FIELD
 from qadump.schemas import INTEGER, STRING, TableSchema
@@ -35,63 +35,54 @@ def check_jsonl_lines(lines: DataFrame, schema: TableSchema) -> DataFrame:
     """Parse and validate JSON Lines (``line_no, line``) under ``schema``.
 
     Output: ``line_no``, ``raw`` (struct of each declared value as text, NULL when absent or
-    JSON null) and ``faults`` (array of ``struct<reason, field, message>``), one row per
-    non-empty line.
+    JSON null), ``typed`` (the same values converted) and ``faults`` (array of
+    ``struct<reason, field, message>``), one row per non-empty line.
     """
     body = lines.where(~F.col("line").rlike(_EMPTY_LINE))
     parsed = materialize(body, ["line_no"], {
         "__doc": F.expr("try_parse_json(concat('[', line, ']'))"),
     })
-    obj = F.expr("try_variant_get(__doc, '$[0]')")
-    single = (
-        F.col("__doc").isNotNull()
-        & F.expr("try_variant_get(__doc, '$[1]') IS NULL")
-        & F.coalesce(F.expr("schema_of_variant(try_variant_get(__doc, '$[0]'))").startswith("OBJECT"),
-                     F.lit(False))
-    )
+    # Only an object becomes a map.
     staged = materialize(parsed, ["line_no"], {
-        "__ok": single,
-        "__obj": F.when(single, obj),
+        "__obj": F.when(F.expr("try_variant_get(__doc, '$[1]') IS NULL"),
+                        F.expr("try_variant_get(__doc, '$[0]', 'map<string,variant>')")),
     })
-    members = {}
-    for c in schema.columns:
-        member = F.expr(f"try_variant_get(__obj, '$.{c.name}')")
-        kind = F.expr(f"schema_of_variant(try_variant_get(__obj, '$.{c.name}'))")
-        text = F.expr(f"try_variant_get(__obj, '$.{c.name}', 'string')")
-        is_null = member.isNull() | (kind == "VOID")
-        members[c.name] = F.struct(
-            is_null.alias("null"),
-            F.when(~is_null, text).alias("text"),
-            F.when(~is_null, kind).alias("kind"),
-        )
-    keys = F.expr("json_object_keys(to_json(__obj))")
-    typed_members = materialize(staged, ["line_no", "__ok"], {
-        "__keys": F.when(F.col("__ok"), keys),
-        "__m": F.struct(*[m.alias(n) for n, m in members.items()]),
+    found = materialize(staged, ["line_no"], {
+        "__keys": F.map_keys("__obj"),
+        "__v": F.struct(*[F.col("__obj")[c].alias(c) for c in schema.names]),
     })
+    # Each step is a row of its own, so that no value is looked up, named or converted twice.
+    kinds = materialize(found, ["line_no", "__keys", "__v"], {
+        "__kind": F.struct(*[F.schema_of_variant(F.col("__v")[c]).alias(c) for c in schema.names]),
+    })
+    texts = materialize(kinds, ["line_no", "__keys", "__kind"], {
+        "raw": F.struct(*[F.try_variant_get(F.col("__v")[c], "$", "string").alias(c) for c in schema.names]),
+    })
+    typed_members = materialize(texts, ["line_no", "__keys", "__kind", "raw"], {
+        "typed": F.struct(*[convert(F.col("raw")[c.name], c.type).alias(c.name) for c in schema.columns]),
+    })
+
+    def is_null(name: str) -> Column:
+        return F.coalesce(F.col("__kind")[name], F.lit("VOID")) == "VOID"
 
     def bad_value(c) -> Column:
-        m = F.col("__m")[c.name]
-        if c.type == STRING:
-            wrong_kind = m["kind"] != "STRING"
-        elif c.type == INTEGER:
-            wrong_kind = ~(m["kind"].isin("STRING", "BIGINT") | m["kind"].startswith("DECIMAL"))
-        else:
-            wrong_kind = m["kind"] != "STRING"
-        return ~m["null"] & (wrong_kind | is_invalid(m["text"], c.type))
+        kind = F.col("__kind")[c.name]
+        wrong_kind = kind != "STRING"
+        if c.type == INTEGER:
+            wrong_kind = wrong_kind & (kind != "BIGINT") & ~kind.startswith("DECIMAL")
+        return ~is_null(c.name) & (wrong_kind | F.col("typed")[c.name].isNull())
 
     declared = F.array(*[F.lit(n) for n in schema.names])
-    missing = [F.when(F.col("__m")[c]["null"], _fault(MISSING_REQUIRED, F.lit(c), f"required key {c} is absent or null"))
+    missing = [F.when(is_null(c), _fault(MISSING_REQUIRED, F.lit(c), f"required key {c} is absent or null"))
                for c in schema.required]
     invalid = [F.when(bad_value(c), _fault(INVALID_VALUE, F.lit(c.name), f"value of {c.name} is not a valid {c.type}"))
                for c in schema.columns]
     unknown = F.transform(F.filter("__keys", lambda k: ~F.array_contains(declared, k)),
                           lambda k: _fault(UNKNOWN_FIELD, k, "undeclared key"))
     good = F.concat(F.array_compact(F.array(*(missing + invalid))), unknown)
-    faults = F.when(F.col("__ok"), good).otherwise(
+    faults = F.when(F.col("__keys").isNotNull(), good).otherwise(
         F.array(_fault(MALFORMED, _null_str(), "line is not exactly one JSON object")))
-    raw = F.struct(*[F.col("__m")[c.name]["text"].alias(c.name) for c in schema.columns])
-    return materialize(typed_members, ["line_no"], {"raw": raw, "faults": faults})
+    return materialize(typed_members, ["line_no", "raw", "typed"], {"faults": faults})
 
 
 def jsonl_fault_rows(checked: DataFrame) -> DataFrame:
@@ -103,4 +94,4 @@ def jsonl_fault_rows(checked: DataFrame) -> DataFrame:
 def jsonl_typed_rows(checked: DataFrame, schema: TableSchema) -> DataFrame:
     """Typed rows of the fault-free lines, in declared column order."""
     return checked.where(F.size("faults") == 0).select(
-        *[convert(F.col("raw")[c.name], c.type).alias(c.name) for c in schema.columns])
+        *[F.col("typed")[c].alias(c) for c in schema.names])

@@ -63,3 +63,14 @@ def test_large_file_is_read_in_several_pieces(spark, scratch):
         assert lines.count() == 40003
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+def test_reloaded_values_are_looked_up_once(spark):
+    from qadump.schemas import VOTES
+    from qadump.sources.jsonl import check_jsonl_lines, jsonl_typed_rows
+    lines = spark.createDataFrame([(1, '{"Id":"5","PostId":"6","VoteTypeId":"2","CreationDate":"2020-01-01"}')],
+                                  "line_no bigint, line string")
+    typed = jsonl_typed_rows(check_jsonl_lines(lines, VOTES), VOTES)
+    assert [(r.Id, r.PostId, r.VoteTypeId, r.UserId) for r in typed.collect()] == [(5, 6, 2, None)]
+    plan = typed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("SchemaOfVariant.schemaOfVariant(") == len(VOTES.names)
