@@ -98,7 +98,7 @@ def stage_checked(lines: DataFrame, schema: TableSchema, stage_path: str) -> tup
     slim = checked.select(
         "line_no", F.when(F.size("faults") > 0, F.col("line")).alias("line"),
         "names", "values", "faults")
-    slim.write.parquet(stage_path)
+    slim.write.option("compression", "zstd").parquet(stage_path)
     return lines.sparkSession.read.parquet(stage_path), obs
 
 
